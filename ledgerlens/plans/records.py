@@ -519,6 +519,11 @@ def screen_categorical_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ messages
 
+ENCODE_RECORD_JSON_SQL = ("SELECT record_id, json_object("
+                          + ", ".join(f"'{c}', CAST({_q(c)} AS VARCHAR)" for c in RECORD_FIELDS)
+                          + ")::VARCHAR AS value FROM bank_records")
+
+
 def encode_record_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record as a one-line JSON message with all 17 values as strings."""
     df = bank_records(spark, data_dir)

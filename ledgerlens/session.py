@@ -14,7 +14,8 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str | None = None, app_name: str = "ledgerlens",
                   shuffle_partitions: int | None = None,
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Build (or reuse) a session with the settings the jobs expect.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at
@@ -30,6 +31,9 @@ def build_session(master: str | None = None, app_name: str = "ledgerlens",
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false"))
+    if driver_memory:
+        # Only takes effect when this call starts the JVM (local mode).
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if checkpoint_dir:

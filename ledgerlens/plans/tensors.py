@@ -81,3 +81,31 @@ FROM image_tensors GROUP BY subset, label
 def image_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Images per class and subset, with shares and bad-pixel counts."""
     return T.class_balance(image_tensors(spark, data_dir))
+
+
+def train_autoencoder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training and validation loss per epoch of a 784-32-784 autoencoder.
+
+    The fitted weights are kept as a Parquet table (one row per layer) under
+    the checkpoint folder for encoding and decoding.
+    """
+    from ..models import autoencoder as ae
+
+    weights, history = ae.fit(valid_vectors(spark, data_dir))
+    save_weights(spark, weights, scratch_path(spark, "autoencoder_weights"))
+    return spark.createDataFrame(history, "epoch int, train_loss double, val_loss double")
+
+
+def save_weights(spark: SparkSession, weights, path: str) -> None:
+    rows = [("w1", weights.w1.ravel().tolist()), ("b1", weights.b1.tolist()),
+            ("w2", weights.w2.ravel().tolist()), ("b2", weights.b2.tolist())]
+    spark.createDataFrame(rows, "layer string, values array<double>").coalesce(1).write.parquet(path)
+
+
+def encode_decode_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid vector encoded to 32 values and decoded back to 784 by the fitted autoencoder."""
+    from ..models import autoencoder as ae
+
+    vectors = valid_vectors(spark, data_dir)
+    weights, _ = ae.fit(vectors)
+    return ae.apply(vectors, weights)

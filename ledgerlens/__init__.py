@@ -11,3 +11,12 @@ The package is a set of DataFrame -> DataFrame functions:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run in Python workers (mapInPandas steps of
+# the NumPy models) are shipped by value, so executors need not have the
+# package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

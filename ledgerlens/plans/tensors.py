@@ -109,3 +109,28 @@ def encode_decode_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = valid_vectors(spark, data_dir)
     weights, _ = ae.fit(vectors)
     return ae.apply(vectors, weights)
+
+
+def full_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    return image_tensors(spark, data_dir).where(F.col("pixels").isNotNull() & (F.size("pixels") == 3072))
+
+
+def classify_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the convolutional classifier on labelled training images; score every test image."""
+    from ..models import convnet
+
+    images = full_images(spark, data_dir)
+    train = images.where((F.col("subset") == "train") & F.col("label").between(0, 9))
+    theta = convnet.fit(train, epochs=30, batch_rows=128, learning_rate=0.003)
+    return convnet.predict(images.where(F.col("subset") == "test"), theta)
+
+
+def categorical_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean cross-entropy and accuracy of the image classifier on labelled test images."""
+    scored = classify_images(spark, data_dir)
+    labels = image_tensors(spark, data_dir).select("img_id", "label")
+    joined = scored.join(labels, "img_id").where(F.col("label").between(0, 9))
+    p_true = F.element_at("probabilities", F.col("label") + 1)
+    clipped = F.least(F.greatest(p_true, F.lit(1e-7)), F.lit(1.0))
+    return joined.agg(F.count(F.lit(1)).alias("images"), F.avg(-F.log(clipped)).alias("loss"),
+                      F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("accuracy"))

@@ -109,3 +109,64 @@ def stream_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
              .format("parquet").option("path", out).outputMode("append").start())
     jobs.drain(query)
     return spark.read.parquet(out)
+
+
+def train_and_serve_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End to end: train and compare the models, save the best, score the message
+    stream with it and publish every scored record to the 'anomalies' topic (predicted
+    subscriber) or the 'normal' topic.
+
+    Returns the published records read back from both topics: partition, offset,
+    probability, prediction and topic.
+    """
+    from ..sources.topics import FileTransport
+    from ..streaming import jobs
+    from . import streams
+
+    _, path = save_best_model(spark, data_dir)
+    model = PipelineModel.load(path)
+    records = jobs.message_records(streams.record_stream(spark, data_dir))
+    typed = records.withColumns({c: F.col(c).cast("double") for c in NUMERIC_FIELDS})
+    scored = sub.score(model, typed).select(
+        "partition", "offset", "probability", "prediction",
+        F.when(F.col("prediction") == 1.0, "anomalies").otherwise("normal").alias("topic"))
+    transport = FileTransport(scratch_path(spark, "scored_topics"))
+    ckpt = scratch_path(spark, "scored_topics_ckpt")
+    query = (scored.writeStream.option("checkpointLocation", ckpt).trigger(availableNow=True)
+             .format("parquet").partitionBy("topic").option("path", transport.path)
+             .outputMode("append").start())
+    jobs.drain(query)
+    return spark.read.parquet(transport.path).select("partition", "offset", "probability", "prediction", "topic")
+
+
+def explore_and_tune_education(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exploration run end to end, summarised as (step, metric, value) rows.
+
+    Encode, impute, rebuild education from its indicators, scale, profile
+    (box plots, outliers, correlations), then train, tune and compare the
+    education classifiers. Each step is the corresponding job of this
+    package; the summary keeps one or two numbers per step.
+    """
+    from . import records as R
+
+    out = []
+    onehot = R.one_hot_encode(spark, data_dir)
+    out.append(("one_hot", "indicators", float(onehot.select(F.size("indicators")).first()[0] or 0)))
+    nulls = {r["column_name"]: r["nulls"] for r in R.null_counts(spark, data_dir).collect()}
+    out.append(("impute", "values_filled", float(sum(v for k, v in nulls.items() if k != KEY_FIELD and k != "y"))))
+    restored = R.collapse_one_hot(spark, data_dir).join(
+        bank_records(spark, data_dir).select(KEY_FIELD, "education"), KEY_FIELD)
+    out.append(("collapse_one_hot", "restored_share", restored.where("education IS NOT NULL").agg(
+        F.avg((F.col("education") == F.col("education_restored")).cast("double"))).first()[0]))
+    out.append(("min_max_scale", "rows", float(R.min_max_scale(spark, data_dir).count())))
+    box = R.box_stats(spark, data_dir).agg(F.sum("outliers")).first()[0]
+    out.append(("box_stats", "outliers", float(box or 0)))
+    out.append(("drop_zscore_outliers", "rows_kept", float(R.drop_zscore_outliers(spark, data_dir).count())))
+    corr = R.correlation_matrix(spark, data_dir).where("col_a <> col_b").agg(F.max(F.abs("pearson"))).first()[0]
+    out.append(("correlation_matrix", "max_abs_pearson", corr))
+    out.append(("train_education_forest", "accuracy", train_education_forest(spark, data_dir).first()["accuracy"]))
+    grid = grid_search_forest(spark, data_dir).where("best").first()
+    out.append(("grid_search_forest", "best_mean_accuracy", grid["mean_accuracy"]))
+    out.append(("train_one_vs_rest", "accuracy", train_one_vs_rest(spark, data_dir).first()["accuracy"]))
+    return spark.createDataFrame([(s, m, None if v is None else float(v)) for s, m, v in out],
+                                 "step string, metric string, value double")

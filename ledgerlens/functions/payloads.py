@@ -1,8 +1,7 @@
-"""JSON payloads of messages: decoding, strict parsing, field access, encoding."""
+"""Message payload text: decoding binary values and encoding records as JSON."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import Column, functions as F
 
@@ -16,36 +15,6 @@ def decode_utf8(col: Column | str) -> Column:
     return F.decode(_c(col), "UTF-8")
 
 
-def parse_payload(text: Column | str) -> Column:
-    """Parse one JSON document strictly into a VARIANT.
-
-    Truncated, empty or otherwise malformed text (and duplicate keys) gives
-    NULL. The whole document is parsed once; fields are then read from the
-    variant without re-parsing.
-    """
-    return F.try_parse_json(_c(text))
-
-
-def is_json_object(text: Column | str, parsed: Column) -> Column:
-    """True when ``text`` parsed and is a JSON object (not an array or scalar)."""
-    return parsed.isNotNull() & _c(text).rlike(r"^\s*\{")
-
-
-def payload_text(parsed: Column, field: str) -> Column:
-    """Text of a top-level field: a string's content, a number's digits.
-
-    A missing field or JSON null gives NULL; nested values give their JSON text.
-    """
-    return F.try_variant_get(parsed, f"$.{field}", "string")
-
-
-def payload_fields(text: Column | str, fields: Sequence[str]) -> dict[str, Column]:
-    """Top-level fields of an object payload as text; NULLs for non-objects."""
-    parsed = parse_payload(text)
-    ok = is_json_object(text, parsed)
-    return {f: F.when(ok, payload_text(parsed, f)) for f in fields}
-
-
 def encode_string_object(values: dict[str, Column]) -> Column:
     """One-line JSON object whose non-null values are JSON strings.
 

@@ -17,6 +17,8 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
+from ..sources.tables import spread
+
 _EPS = 1e-7
 
 
@@ -109,8 +111,8 @@ def fit(vectors: DataFrame, width: int = 784, code: int = 32, epochs: int = 50,
     spark = vectors.sparkSession
     n_train = vectors.where(F.col("subset") == "train").count()
     batches = max(1, -(-n_train // batch_rows))
-    data = vectors.select("x", "subset", F.pmod(F.xxhash64(F.lit(seed), "x"), F.lit(batches))
-                          .cast("int").alias("batch")).persist()
+    data = spread(vectors.select("x", "subset", F.pmod(F.xxhash64(F.lit(seed), "x"), F.lit(batches))
+                                 .cast("int").alias("batch"))).persist()
     w = init_weights(width, code, seed)
     theta = w.flat()
     m = np.zeros_like(theta)

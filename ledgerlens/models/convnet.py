@@ -13,6 +13,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
+from ..sources.tables import spread
 from .distributed import Adam, glorot, gradient_sums
 
 
@@ -146,8 +147,8 @@ def fit(images: DataFrame, epochs: int = 10, batch_rows: int = 64, learning_rate
     shapes = shapes or Shapes()
     n = images.count()
     batches = max(1, -(-n // batch_rows))
-    data = images.select("img_id", "pixels", "label").withColumn(
-        "batch", F.pmod(F.xxhash64(F.lit(seed), "img_id"), F.lit(batches)).cast("int")).persist()
+    data = spread(images.select("img_id", "pixels", "label").withColumn(
+        "batch", F.pmod(F.xxhash64(F.lit(seed), "img_id"), F.lit(batches)).cast("int"))).persist()
 
     def grad_fn(pdf, theta):
         p = shapes.unpack(theta)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, functions as F
 from ..functions.text import normalise_category
 from ..operators import metrics, profile
 from ..operators.splits import key_bucket
+from ..sources.tables import spread
 from ..schema import CATEGORICAL_FIELDS, KEY_FIELD, NUMERIC_FIELDS, RECORD_FIELDS, STRING_FIELDS
 
 # Answer texts after trimming and lower-casing; the rarer one is the positive class.
@@ -109,7 +110,7 @@ SPECS = {
 def train_and_report(records: DataFrame, name: str) -> tuple[PipelineModel, DataFrame]:
     """Fit one model on its training rows and report the nine metrics on its test rows."""
     spec = SPECS[name]
-    data = with_split(complete_records(records), spec.test_share, spec.seed).persist()
+    data = spread(with_split(complete_records(records), spec.test_share, spec.seed)).persist()
     try:
         cats = list(spec.categorical) if spec.categorical is not None else screened_categories(data)
         model = fit(data.where("subset = 'train'"), name, cats)
@@ -128,7 +129,7 @@ def compare(records: DataFrame, names: Sequence[str] = ("decision_tree", "random
                                                          "logistic_regression"),
             test_share: float = 0.3, seed: int = 42) -> tuple[dict[str, PipelineModel], DataFrame]:
     """Train every model on one shared split and rank them by F1 on the shared test rows."""
-    data = with_split(complete_records(records), test_share, seed).persist()
+    data = spread(with_split(complete_records(records), test_share, seed)).persist()
     try:
         train, test = data.where("subset = 'train'"), data.where("subset = 'test'")
         screened = screened_categories(data)

@@ -1,70 +1,94 @@
 """Message envelopes and payloads: decoding, field reading, validation, delivery.
 
-A payload is decoded and parsed once into a VARIANT column; every field is
-then read from that column, so a record with 17 fields costs one JSON parse.
+A payload is decoded, parsed into a VARIANT and cast to a struct of the
+wanted fields (as text) in one expression: malformed JSON, arrays and
+scalars give a NULL struct, missing fields and JSON nulls give NULL fields.
+
+Catalyst pushes filters below projections by substituting the projected
+expressions into the predicate, which would repeat the JSON parse once per
+column the predicate mentions. Per-row logic that a later filter depends on
+is therefore computed inside one ``transform`` lambda over the parsed
+struct, so the predicate refers to a single expression and the payload is
+parsed at most twice (predicate and projection).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ..functions.numbers import lenient_int
-from ..functions.payloads import decode_utf8, is_json_object, parse_payload, payload_text
+from ..functions.payloads import decode_utf8
 from ..schema import NUMERIC_FIELDS, RECORD_FIELDS
 
 MESSAGE_ID = ("topic", "partition", "offset")
-_TEXT, _PARSED, _OBJECT = "_payload_text", "_payload", "_payload_is_object"
 
 
-def with_payload(df: DataFrame, value: str = "value") -> DataFrame:
-    """Add the decoded text, the parsed payload and whether it is a JSON object."""
-    out = df.withColumn(_TEXT, decode_utf8(value)).withColumn(_PARSED, parse_payload(F.col(_TEXT)))
-    return out.withColumn(_OBJECT, F.coalesce(is_json_object(F.col(_TEXT), F.col(_PARSED)), F.lit(False)))
+def _col(c: str | Column) -> Column:
+    return F.col(c) if isinstance(c, str) else c
 
 
-def field_text(name: str) -> Column:
-    """Text of a top-level payload field (after ``with_payload``); NULL for non-objects."""
-    return F.when(F.col(_OBJECT), payload_text(F.col(_PARSED), name))
+def payload_struct(value: str | Column, fields: Sequence[str]) -> Column:
+    """The payload's top-level ``fields`` as text, from one parse of the binary value.
+
+    A string field gives its content, a number its digits (in canonical form),
+    a nested value its JSON text. NULL, malformed JSON and non-objects give NULL.
+    """
+    spec = ", ".join(f"`{f}`: string" for f in fields)
+    return F.try_variant_get(F.try_parse_json(decode_utf8(_col(value))), "$", f"struct<{spec}>")
 
 
-def drop_payload(df: DataFrame) -> DataFrame:
-    return df.drop(_TEXT, _PARSED, _OBJECT)
+def once(packed: Column, fn: Callable[[Column], Column]) -> Column:
+    """``fn(packed)`` with ``packed`` evaluated once however often ``fn`` uses it."""
+    return F.element_at(F.transform(F.array(packed), fn), 1)
 
 
 def read_fields(df: DataFrame, fields: Sequence[str], value: str = "value") -> DataFrame:
     """Add the text of ``fields`` read from the binary ``value`` payload."""
-    p = with_payload(df, value)
-    return drop_payload(p.withColumns({f: field_text(f) for f in fields}))
-
+    return (df.withColumn("_fields", payload_struct(value, fields))
+              .withColumns({f: F.col("_fields")[f] for f in fields}).drop("_fields"))
 
-def with_problem(df: DataFrame, value: str = "value", out: str = "reason") -> DataFrame:
-    """Add why a record payload is unusable, checked in order, or NULL when valid.
 
-    'tombstone' (NULL value), 'malformed' (not one JSON object),
-    'missing_field' (a record field absent or JSON null), 'bad_number' (a
-    numeric field fails the lenient int rule). The 17 field texts are added
-    under their names.
-    """
-    p = with_payload(df, value).withColumns({f: field_text(f) for f in RECORD_FIELDS})
+def _check(p: Column) -> Column:
+    f = p["f"]
     missing = F.lit(False)
-    for f in RECORD_FIELDS:
-        missing = missing | F.col(f).isNull()
+    for name in RECORD_FIELDS:
+        missing = missing | f[name].isNull()
     bad = F.lit(False)
-    for f in NUMERIC_FIELDS:
-        bad = bad | lenient_int(f).isNull()
-    reason = (F.when(F.col(value).isNull(), "tombstone")
-               .when(~F.col(_OBJECT), "malformed")
+    for name in NUMERIC_FIELDS:
+        bad = bad | lenient_int(f[name]).isNull()
+    reason = (F.when(p["tombstone"], "tombstone")
+               .when(f.isNull(), "malformed")
                .when(missing, "missing_field")
                .when(bad, "bad_number"))
-    return drop_payload(p.withColumn(out, reason))
+    return F.struct(reason.alias("reason"), *[f[name].alias(name) for name in RECORD_FIELDS])
+
+
+def checked_record(value: str = "value") -> Column:
+    """Struct of ``reason`` (NULL when the payload is a complete record) and the 17 field texts.
+
+    Reasons, checked in order: 'tombstone' (NULL value), 'malformed' (not one
+    JSON object), 'missing_field' (a record field absent or JSON null),
+    'bad_number' (a numeric field fails the lenient int rule).
+    """
+    packed = F.struct(F.col(value).isNull().alias("tombstone"),
+                      payload_struct(value, RECORD_FIELDS).alias("f"))
+    return once(packed, _check)
+
+
+def with_problem(df: DataFrame, value: str = "value", out: str = "reason") -> DataFrame:
+    """Add the reason a record payload is unusable and the 17 field texts."""
+    c = df.withColumn("_checked", checked_record(value))
+    return c.withColumns({out: F.col("_checked.reason"),
+                          **{f: F.col(f"_checked.`{f}`") for f in RECORD_FIELDS}}).drop("_checked")
 
 
 def typed_message_records(df: DataFrame, value: str = "value") -> DataFrame:
     """Valid record payloads as typed columns (numbers lenient ints, text as sent)."""
-    checked = with_problem(df, value, "_reason").where(F.col("_reason").isNull()).drop("_reason")
-    return checked.withColumns({f: lenient_int(f) for f in NUMERIC_FIELDS})
+    c = df.withColumn("_checked", checked_record(value)).where(F.col("_checked.reason").isNull())
+    return c.withColumns({f: (lenient_int(F.col(f"_checked.`{f}`")) if f in NUMERIC_FIELDS
+                              else F.col(f"_checked.`{f}`")) for f in RECORD_FIELDS}).drop("_checked")
 
 
 def delivery_report(df: DataFrame) -> DataFrame:

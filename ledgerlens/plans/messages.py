@@ -14,11 +14,15 @@ from ..operators import lines as L
 from ..operators import messages as M
 from ..schema import NUMERIC_FIELDS, RECORD_FIELDS, RECORD_TOPIC
 from ..session import scratch_path
-from ..sources.tables import bank_lines, topic_messages
+from ..sources.tables import bank_lines as _bank_lines, spread, topic_messages
 from ..sources.topics import FileTransport
 
 # ------------------------------------------------------------ export lines
 
+def bank_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(_bank_lines(spark, data_dir))
+
+
 # Field splitting in SQL: JVM-style split (trailing empty fields dropped), then trim.
 _FIELDS_SQL = r"""
 fl AS (SELECT file_name, line_no, line,
@@ -146,7 +150,7 @@ FROM topic_messages WHERE topic = 'newtopic'
 
 
 def record_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topic_messages(spark, data_dir).where(F.col("topic") == RECORD_TOPIC)
+    return spread(topic_messages(spark, data_dir).where(F.col("topic") == RECORD_TOPIC))
 
 
 def parse_message_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,3 +36,18 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def image_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "image_tensors")
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread a small scan over all cores before CPU-heavy per-row work.
+
+    A table stored as one small file (one Parquet row group) is read by one
+    task; JSON parsing, line splitting or network training on it would then
+    use a single core. Inputs that already have at least as many partitions
+    as the cluster has cores are returned unchanged, so large tables pay no
+    extra shuffle.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -504,6 +504,19 @@ def bank_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.numeric_profile(bank_records(spark, data_dir), NUMERIC_FIELDS)
 
 
+def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct values of every record column and of message keys.
+
+    HyperLogLog++ sketches with 1% relative standard deviation: one pass per
+    table, memory per column independent of the data size.
+    """
+    from ..sources.tables import topic_messages
+
+    records = profile.approx_distinct_counts(bank_records(spark, data_dir).select(*ALL_COLUMNS), ALL_COLUMNS)
+    keys = topic_messages(spark, data_dir).select(F.col("key").alias("message_key"))
+    return records.unionByName(profile.approx_distinct_counts(keys, ["message_key"]))
+
+
 SCREEN_CATEGORICAL_COLUMNS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, count(DISTINCT {_q(c)}) AS distinct_values, "
     f"count(DISTINCT {_q(c)}) <= 100 AS kept FROM complete" for c in STRING_FIELDS)

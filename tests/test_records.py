@@ -46,3 +46,43 @@ def test_matches_sql(spark, request, which, name, sql):
     data_dir = request.getfixturevalue(which)
     df = getattr(records, name)(spark, data_dir)
     assert_same(df, duck(data_dir), sql)
+
+
+def test_approx_distinct_counts_within_bounds(spark, sf_mid):
+    got = {r["column_name"]: r["estimate"] for r in records.approx_distinct_counts(spark, sf_mid).collect()}
+    con = duck(sf_mid)
+    exact = {c: con.execute(f'SELECT count(DISTINCT "{c}") FROM bank_records').fetchone()[0]
+             for c in records.ALL_COLUMNS}
+    exact["message_key"] = con.execute("SELECT count(DISTINCT key) FROM topic_messages").fetchone()[0]
+    assert set(got) == set(exact)
+    for c, n in exact.items():
+        if n < 100:
+            assert abs(got[c] - n) <= 5, c
+        else:
+            assert abs(got[c] - n) <= 0.05 * n, c
+
+
+def test_approx_box_stats_rank_bound(spark, sf_mid):
+    import numpy as np
+    con = duck(sf_mid)
+    for r in records.approx_box_stats(spark, sf_mid).collect():
+        values = np.sort(np.array([v[0] for v in con.execute(
+            f"SELECT {r['column_name']} FROM bank_records WHERE {r['column_name']} IS NOT NULL").fetchall()]))
+        n = len(values)
+        for q, p in ((r["q1"], 0.25), (r["median"], 0.5), (r["q3"], 0.75)):
+            lo = np.searchsorted(values, q, "left")
+            hi = np.searchsorted(values, q, "right") - 1
+            target = p * (n - 1)
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_one_hot_encode_brute_force(spark, odd_dir):
+    df = records.one_hot_encode(spark, odd_dir)
+    con = duck(odd_dir)
+    values = [r[0] for r in con.execute("SELECT DISTINCT education FROM bank_records WHERE education IS NOT NULL").fetchall()]
+    vocab = sorted(values)
+    edu = dict(con.execute("SELECT record_id, education FROM bank_records").fetchall())
+    for r in df.collect():
+        assert set(r.indicators) == {f"education_{v}" for v in vocab[1:]}
+        for v in vocab[1:]:
+            assert r.indicators[f"education_{v}"] == int(edu[r.record_id] == v)

@@ -133,19 +133,29 @@ def fit(vectors: DataFrame, width: int = 784, code: int = 32, epochs: int = 50,
             bc.destroy()
         return g, tl / max(tn, 1), (vl / vn if vn else float("nan")), tn
 
+    def update(g):
+        nonlocal theta, m, v, t
+        g = g / max(n_train / batches, 1.0)
+        t += 1
+        m = b1 * m + (1 - b1) * g
+        v = b2 * v + (1 - b2) * g * g
+        mh, vh = m / (1 - b1 ** t), v / (1 - b2 ** t)
+        theta = theta - learning_rate * mh / (np.sqrt(vh) + 1e-7)
+
     try:
         for epoch in range(1, epochs + 1):
             for b in range(batches):
-                g, _, _, _ = step(b if batches > 1 else None)
-                count = max(n_train / batches, 1.0)
-                g = g / count
-                t += 1
-                m = b1 * m + (1 - b1) * g
-                v = b2 * v + (1 - b2) * g * g
-                mh, vh = m / (1 - b1 ** t), v / (1 - b2 ** t)
-                theta = theta - learning_rate * mh / (np.sqrt(vh) + 1e-7)
+                g, train_loss, val_loss, _ = step(b if batches > 1 else None)
+                if batches == 1 and epoch > 1:
+                    # A full-batch pass also scores the weights left by the previous epoch.
+                    history.append((epoch - 1, float(train_loss), float(val_loss)))
+                update(g)
+            if batches > 1:
+                _, train_loss, val_loss, _ = step(-1)
+                history.append((epoch, float(train_loss), float(val_loss)))
+        if batches == 1:
             _, train_loss, val_loss, _ = step(-1)
-            history.append((epoch, float(train_loss), float(val_loss)))
+            history.append((epochs, float(train_loss), float(val_loss)))
     finally:
         data.unpersist()
     return Weights.from_flat(theta, width, code), history

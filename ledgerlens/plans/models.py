@@ -90,27 +90,39 @@ def grid_search_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
-def stream_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each newtopic record message with the saved best model, as a stream.
+def scored_records(model: PipelineModel, records: DataFrame) -> DataFrame:
+    """partition, offset, probability and prediction of typed record messages.
 
-    The model is loaded once, before the stream starts; every micro-batch
-    reuses it. Records come from the typed, de-duplicated record stream.
+    Works on a stream or a batch of the same records alike.
     """
+    typed = records.withColumns({c: F.col(c).cast("double") for c in NUMERIC_FIELDS})
+    return sub.score(model, typed).select("partition", "offset", "probability", "prediction")
+
+
+def run_stream_scores(spark: SparkSession, data_dir: str, model: PipelineModel) -> DataFrame:
+    """Score the newtopic record stream with ``model`` into a table; returns the table."""
     from ..streaming import jobs
     from . import streams
 
-    _, path = save_best_model(spark, data_dir)
-    model = PipelineModel.load(path)
     records = jobs.message_records(streams.record_stream(spark, data_dir))
-    typed = records.withColumns({c: F.col(c).cast("double") for c in NUMERIC_FIELDS})
-    scored = sub.score(model, typed).select("partition", "offset", "probability", "prediction")
     out, ckpt = scratch_path(spark, "model_scores"), scratch_path(spark, "model_scores_ckpt")
-    query = (scored.writeStream.option("checkpointLocation", ckpt).trigger(availableNow=True)
-             .format("parquet").option("path", out).outputMode("append").start())
+    query = (scored_records(model, records).writeStream.option("checkpointLocation", ckpt)
+             .trigger(availableNow=True).format("parquet").option("path", out)
+             .outputMode("append").start())
     jobs.drain(query)
     return spark.read.parquet(out)
 
 
+def stream_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each newtopic record message with the saved best model, as a stream.
+
+    The model is loaded once, before the stream starts; every micro-batch
+    reuses it. Records come from the typed, de-duplicated record stream.
+    """
+    _, path = save_best_model(spark, data_dir)
+    return run_stream_scores(spark, data_dir, PipelineModel.load(path))
+
+
 def train_and_serve_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end: train and compare the models, save the best, score the message
     stream with it and publish every scored record to the 'anomalies' topic (predicted

@@ -63,9 +63,22 @@ def test_predictions_are_consistent(spark, odd_dir):
 
 
 def test_streamed_scores_equal_batch_scores(spark, odd_dir):
-    streamed = models.stream_model_scores(spark, odd_dir)
+    from ledgerlens.operators import messages as M
+    from ledgerlens.plans.messages import record_messages
+
+    model, path = models.save_best_model(spark, odd_dir)
+    from pyspark.ml import PipelineModel
+    loaded = PipelineModel.load(path)
+    streamed = models.run_stream_scores(spark, odd_dir, loaded)
     assert streamed.select("partition", "offset").distinct().count() == streamed.count()
     assert streamed.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+    batch_records = M.typed_message_records(record_messages(spark, odd_dir)).dropDuplicates(["partition", "offset"])
+    batch = models.scored_records(model, batch_records)
+    key = lambda r: (r.partition, r.offset)
+    got = sorted(streamed.collect(), key=key)
+    want = sorted(batch.collect(), key=key)
+    assert [(key(r), r.prediction) for r in got] == [(key(r), r.prediction) for r in want]
+    assert all(abs(a.probability - b.probability) < 1e-12 for a, b in zip(got, want))
 
 
 def test_education_forest_beats_majority(spark, sf_mid):
@@ -79,3 +92,13 @@ def test_education_forest_beats_majority(spark, sf_mid):
 def test_one_vs_rest_accuracy(spark, sf_mid):
     r = models.train_one_vs_rest(spark, sf_mid).first()
     assert 0.0 <= r["accuracy"] <= 1.0
+
+
+def test_grid_search_table(spark, sf_small):
+    rows = models.grid_search_forest(spark, sf_small).collect()
+    assert len(rows) == 18 and sum(r.best for r in rows) == 1
+    assert [(r.num_trees, r.max_depth, r.min_leaf) for r in rows] == [
+        (t, d, leaf) for t in (50, 100, 200) for d in (10, 20, 30) for leaf in (1, 2)]
+    best = max(rows, key=lambda r: r.mean_accuracy)
+    assert all(0 <= r.mean_accuracy <= 1 for r in rows)
+    assert [r for r in rows if r.best][0].mean_accuracy == best.mean_accuracy

@@ -204,6 +204,14 @@ FROM (SELECT partition, "offset", {_valid_sql()} AS reason FROM topic_messages W
 """
 
 
+# Valid newtopic messages as typed records, each (partition, offset) once.
+MESSAGE_RECORDS_SQL = (
+    "SELECT DISTINCT partition, \"offset\", \"timestamp\", "
+    + ", ".join((_lenient_sql(_json_field_sql(f)) if f in NUMERIC_FIELDS else _json_field_sql(f))
+                + f' AS "{f}"' for f in RECORD_FIELDS)
+    + f" FROM topic_messages WHERE topic = 'newtopic' AND ({_valid_sql()}) IS NULL")
+
+
 def validate_payloads(df: DataFrame) -> DataFrame:
     return M.with_problem(df).select("partition", "offset", F.col("reason").isNull().alias("valid"), "reason",
                                      "value")

@@ -32,6 +32,13 @@ def test_matches_sql(spark, request, which, name, sql):
     assert_same(df, duck(data_dir), sql)
 
 
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_message_records_match_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    df = streams.stream_message_records(spark, data_dir)
+    assert_same(df, duck(data_dir), messages.MESSAGE_RECORDS_SQL)
+
+
 def test_message_records_are_the_valid_messages_once(spark, odd_dir):
     got = streams.stream_message_records(spark, odd_dir)
     checked = messages.validate_message_payloads(spark, odd_dir)

@@ -7,6 +7,7 @@ import tempfile
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.plans import messages, streams
 from ledgerlens.schema import ENVELOPE_SCHEMA
@@ -72,3 +73,22 @@ def test_stop_anywhere_and_resume(spark, odd_dir):
 def test_envelope_schema_matches_dump(spark, sf_small):
     dump = spark.read.parquet(os.path.join(sf_small, "topic_messages.parquet"))
     assert [f.name for f in dump.schema] == ENVELOPE_SCHEMA.fieldNames()
+
+
+def test_file_transport_publish_read_round_trip(spark, tmp_path):
+    from ledgerlens.sources.topics import FileTransport
+
+    transport = FileTransport(str(tmp_path / "topics"), partitions=3)
+    # Made-up payloads for the test.
+    rows = [(None if i % 4 == 0 else f"k{i % 5}".encode(), f'{{"n":"{i}"}}'.encode()) for i in range(200)]
+    transport.publish(spark.createDataFrame(rows, "key binary, value binary"), "t1")
+    back = transport.read(spark, "t1")
+    assert back.count() == 200
+    assert sorted(r.value for r in back.collect()) == sorted(v for _, v in rows)
+    per = back.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"),
+                                        F.count("*").alias("n")).collect()
+    assert all(r.lo == 0 and r.hi == r.n - 1 for r in per)
+    streamed = transport.read_stream(spark, "t1")
+    q = streamed.writeStream.format("memory").queryName("t1_copy").trigger(availableNow=True).start()
+    jobs.drain(q)
+    assert spark.sql("SELECT count(*) FROM t1_copy").first()[0] == 200

@@ -55,7 +55,7 @@ def test_image_classifier_beats_majority(spark, sf_mid):
     assert 0 <= score.accuracy <= 1 and score.accuracy > majority
 
 
-def test_forecaster_report(spark, sf_small):
-    r = series.train_balance_forecaster(spark, sf_small).first()
+def test_forecaster_beats_last_value(spark, sf_mid):
+    r = series.train_balance_forecaster(spark, sf_mid).first()
     assert r.test_windows > 0 and r.train_windows > 0
-    assert np.isfinite(r.mse) and r.mse >= 0
+    assert np.isfinite(r.mse) and r.mse <= r.last_value_mse

@@ -94,10 +94,10 @@ def fit(train: DataFrame, name: str, categorical: Sequence[str], seed: int = 42)
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Add ``probability`` of the positive answer and ``prediction`` (1.0 above 0.5)."""
     scored = model.transform(df)
-    p = vector_to_array("probability")[1]
-    return scored.withColumn("p_yes", p).drop("probability", "prediction", "rawPrediction", "features") \
-                 .withColumnRenamed("p_yes", "probability") \
-                 .withColumn("prediction", F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0))
+    p_yes = vector_to_array("probability")[1]
+    return (scored.withColumn("probability", p_yes)
+                  .drop("prediction", "rawPrediction", "features")
+                  .withColumn("prediction", F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0)))
 
 
 SPECS = {

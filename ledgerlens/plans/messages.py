@@ -60,11 +60,20 @@ LOAD_BANK_LINES_TYPED_SQL = (
 
 
 def load_bank_lines_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid export lines as typed records; bad lines are written to a quarantine folder."""
-    valid, rejected = L.check_field_count(bank_lines(spark, data_dir))
-    rejected.select("file_name", "line_no", "field_count", "line") \
-        .write.mode("errorifexists").parquet(scratch_path(spark, "bank_lines_quarantine"))
-    return L.typed_records(valid.select("file_name", "line_no", "fields"))
+    """Valid export lines as typed records; bad lines are written to a quarantine folder.
+
+    One pass splits and types the lines into a table partitioned by status;
+    ``status=rejected`` (field count and original line) is the quarantine.
+    """
+    table = scratch_path(spark, "bank_lines_typed")
+    checked = L.with_fields(L.candidate_lines(bank_lines(spark, data_dir)))
+    ok = F.col("field_count") == len(RECORD_FIELDS)
+    (checked.select("file_name", "line_no", *L.typed_fields("fields", ok),
+                    F.when(~ok, F.col("field_count")).alias("field_count"),
+                    F.when(~ok, F.col("line")).alias("line"),
+                    F.when(ok, "valid").otherwise("rejected").alias("status"))
+            .write.mode("errorifexists").partitionBy("status").parquet(table))
+    return spark.read.parquet(f"{table}/status=valid").select("file_name", "line_no", *RECORD_FIELDS)
 
 
 PUBLISH_BANK_LINES_SQL = (
@@ -73,18 +82,23 @@ PUBLISH_BANK_LINES_SQL = (
     + ")::VARCHAR AS value FROM fl WHERE len(fields) = 17")
 
 
-def publish_lines(lines: DataFrame, transport, topic: str = RECORD_TOPIC,
-                  quarantine: str | None = None) -> DataFrame:
+def publish_lines(lines: DataFrame, transport, staging: str, topic: str = RECORD_TOPIC) -> DataFrame:
     """Publish every valid line as a JSON message with a NULL key.
 
-    Invalid lines go to ``quarantine`` with their field count. Returns the
-    published messages with the line they came from.
+    Lines are split and checked in one pass that writes ``staging``:
+    ``status=valid`` holds the messages with the line they came from,
+    ``status=rejected`` is the quarantine of lines without 17 fields (with
+    their field count). The transport is then fed from the staged messages,
+    and those are returned.
     """
-    valid, rejected = L.check_field_count(lines)
-    if quarantine:
-        rejected.select("file_name", "line_no", "field_count", "line") \
-            .write.mode("errorifexists").parquet(quarantine)
-    messages = valid.select("file_name", "line_no", L.fields_as_json().alias("value"))
+    checked = L.with_fields(L.candidate_lines(lines))
+    ok = F.col("field_count") == len(RECORD_FIELDS)
+    (checked.select("file_name", "line_no", "field_count",
+                    F.when(~ok, F.col("line")).alias("line"),
+                    F.when(ok, L.fields_as_json()).alias("value"),
+                    F.when(ok, "valid").otherwise("rejected").alias("status"))
+            .write.mode("errorifexists").partitionBy("status").parquet(staging))
+    messages = lines.sparkSession.read.parquet(f"{staging}/status=valid").select("file_name", "line_no", "value")
     transport.publish(messages.select(F.lit(None).cast("binary").alias("key"),
                                       F.col("value").cast("binary").alias("value")), topic)
     return messages
@@ -97,13 +111,11 @@ def publish_bank_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     a quarantine folder, and the delivery report is printed.
     """
     transport = FileTransport(scratch_path(spark, "topics"))
-    publish_lines(bank_lines(spark, data_dir), transport, RECORD_TOPIC,
-                  quarantine=scratch_path(spark, "bank_lines_quarantine"))
+    messages = publish_lines(bank_lines(spark, data_dir), transport, scratch_path(spark, "bank_lines_outbox"))
     for r in M.delivery_report(transport.read(spark, RECORD_TOPIC)).orderBy("partition").collect():
         print(f"{r['topic']}[{r['partition']}]: {r['messages']} messages, "
               f"offsets {r['min_offset']}..{r['max_offset']}")
-    valid, _ = L.check_field_count(bank_lines(spark, data_dir))
-    return valid.select("file_name", "line_no", L.fields_as_json().alias("value"))
+    return messages
 
 
 # ----------------------------------------------------------- message dump
@@ -218,8 +230,13 @@ def validate_payloads(df: DataFrame) -> DataFrame:
 
 
 def validate_message_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every newtopic payload checked for a complete record; failures are quarantined."""
+    """Every newtopic payload checked for a complete record; failures are quarantined.
+
+    One pass writes the verdicts partitioned by ``valid``; the ``valid=false``
+    folder, which also keeps the raw payloads, is the quarantine.
+    """
+    table = scratch_path(spark, "payload_checks")
     checked = validate_payloads(record_messages(spark, data_dir))
-    checked.where(~F.col("valid")).select("partition", "offset", "reason", "value") \
-        .write.mode("errorifexists").parquet(scratch_path(spark, "payload_quarantine"))
-    return checked.select("partition", "offset", "valid", "reason")
+    checked.select("partition", "offset", "reason", F.when(~F.col("valid"), F.col("value")).alias("value"),
+                   "valid").write.mode("errorifexists").partitionBy("valid").parquet(table)
+    return spark.read.parquet(table).select("partition", "offset", F.col("valid").cast("boolean"), "reason")

@@ -133,15 +133,26 @@ def compare(records: DataFrame, names: Sequence[str] = ("decision_tree", "random
     try:
         train, test = data.where("subset = 'train'"), data.where("subset = 'test'")
         screened = screened_categories(data)
+        # Models with the same categorical features share one fitted preparation;
+        # its output on the training rows is cached once for all their fits.
+        prepared: dict[tuple[str, ...], tuple[PipelineModel, DataFrame]] = {}
         models, rows = {}, None
         for name in names:
-            cats = CATEGORICAL_FIELDS if name == "logistic_regression" else screened
-            models[name] = fit(train, name, cats)
+            cats = tuple(CATEGORICAL_FIELDS if name == "logistic_regression" else screened)
+            if cats not in prepared:
+                prep = Pipeline(stages=feature_stages(cats)).fit(train)
+                prepared[cats] = (prep, prep.transform(train).persist())
+            prep, features = prepared[cats]
+            classifier = estimator(name).fit(features)
+            models[name] = PipelineModel(stages=[*prep.stages, classifier])
             counts = metrics.with_ratios(metrics.binary_counts(score(models[name], test)))
             counts = counts.select(F.lit(name).alias("model"), "*")
             rows = counts if rows is None else rows.unionByName(counts)
         table = metrics.rank_models(rows).select(
             "model", "tp", "tn", "fp", "fn", "accuracy", "precision", "recall", "f1_score", "rank", "best")
-        return models, _materialise(table)
+        result = _materialise(table)
+        for _, features in prepared.values():
+            features.unpersist()
+        return models, result
     finally:
         data.unpersist()

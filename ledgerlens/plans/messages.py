@@ -232,7 +232,7 @@ def validate_payloads(df: DataFrame) -> DataFrame:
 def validate_message_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every newtopic payload checked for a complete record; failures are quarantined.
 
-    One pass writes the verdicts partitioned by ``valid``; the ``valid=false``
+    One pass writes the results partitioned by ``valid``; the ``valid=false``
     folder, which also keeps the raw payloads, is the quarantine.
     """
     table = scratch_path(spark, "payload_checks")

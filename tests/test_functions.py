@@ -11,6 +11,7 @@ from ledgerlens.operators import metrics, rules
 
 
 def test_lenient_int(spark):
+    # Made-up field texts for the test, covering the odd spellings export files contain.
     texts = ["12.7", "1000.9", "-0.5", "12.", ".5", " 7 ", "+2500", "x", "", "1e3", "99999999999", "1,200", None]
     want = [12, 1000, 0, 12, 0, 7, 2500, None, None, None, None, None, None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")

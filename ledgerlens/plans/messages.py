@@ -99,8 +99,9 @@ def publish_lines(lines: DataFrame, transport, staging: str, topic: str = RECORD
                     F.when(ok, "valid").otherwise("rejected").alias("status"))
             .write.mode("errorifexists").partitionBy("status").parquet(staging))
     messages = lines.sparkSession.read.parquet(f"{staging}/status=valid").select("file_name", "line_no", "value")
-    transport.publish(messages.select(F.lit(None).cast("binary").alias("key"),
-                                      F.col("value").cast("binary").alias("value")), topic)
+    transport.publish(messages.select("file_name", "line_no", F.lit(None).cast("binary").alias("key"),
+                                      F.col("value").cast("binary").alias("value")), topic,
+                      id_cols=("file_name", "line_no"))
     return messages
 
 

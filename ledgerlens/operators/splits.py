@@ -7,6 +7,7 @@ lost executor recomputes a partition, gives the same assignment.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
@@ -30,16 +31,29 @@ def _hash_order(key: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), F.col(key))
 
 
+# Rows per hash range that one ranking task is meant to hold at most.
+ROWS_PER_RANGE = 1_000_000
+
+
+def range_bits(rows: int, rows_per_range: int = ROWS_PER_RANGE) -> int:
+    """Bits of the hash that cut ``rows`` rows into ranges of about ``rows_per_range``."""
+    return min(30, max(12, math.ceil(math.log2(max(rows, 1) / rows_per_range))))
+
+
 def hash_rank(df: DataFrame, key: str, seed: int = 42, by: Sequence[str] = (),
-              bucket_bits: int = 12, out: str = "hash_rank") -> DataFrame:
+              bucket_bits: int | None = None, out: str = "hash_rank") -> DataFrame:
     """0-based rank of each row within its ``by`` group, in seeded hash order.
 
     No window spans a whole group: rows are cut into 2**bucket_bits ranges of
     the hash, each range is ranked on its own, and the per-range counts (a
     table of at most groups x 2**bucket_bits rows) give each range its offset.
-    A hot group is thereby spread over thousands of tasks.
+    A hot group is thereby spread over thousands of tasks. By default the
+    number of ranges grows with the table so that a range holds at most about
+    a million rows.
     """
     by = list(by)
+    if bucket_bits is None:
+        bucket_bits = range_bits(df.count())
     h = _hash_order(key, seed)
     keyed = df.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), 64 - bucket_bits))
     counts = keyed.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_n"))
@@ -57,8 +71,8 @@ def hash_rank(df: DataFrame, key: str, seed: int = 42, by: Sequence[str] = (),
 def exact_split(df: DataFrame, key: str, test_size: float = 0.3, seed: int = 42,
                 out: str = "subset") -> DataFrame:
     """Shuffled split with exactly ceil(test_size * n) 'test' rows."""
-    ranked = hash_rank(df, key, seed)
     n = df.count()
+    ranked = hash_rank(df, key, seed, bucket_bits=range_bits(n))
     k = int(-(-n * round(test_size * 1_000_000) // 1_000_000))
     return ranked.withColumn(out, F.when(F.col("hash_rank") < k, "test").otherwise("train")) \
                  .drop("hash_rank")

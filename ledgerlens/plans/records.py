@@ -191,7 +191,9 @@ CLEAN_BANK_RECORDS_SQL = (
 
 def clean_records(df: DataFrame) -> DataFrame:
     """Impute (mode, mean), drop |z| >= 3 outliers, then standardise the kept rows."""
-    filled = clean.impute_mean(clean.impute_mode(df, CATEGORICAL_FIELDS), NUMERIC_FIELDS)
+    fills = clean.fit_fills(df, modes=CATEGORICAL_FIELDS, means=NUMERIC_FIELDS)
+    filled = clean.impute(clean.impute(df, {c: fills[c] for c in CATEGORICAL_FIELDS}),
+                          {c: fills[c] for c in NUMERIC_FIELDS}, as_double=True)
     kept = clean.drop_zscore_outliers(filled, NUMERIC_FIELDS)
     return clean.standardize(kept, NUMERIC_FIELDS).select(
         KEY_FIELD, *CATEGORICAL_FIELDS, *NUMERIC_FIELDS, "y")

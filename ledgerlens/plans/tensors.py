@@ -22,10 +22,12 @@ SELECT vec_id, subset, ({_PROBLEM_SQL}) IS NULL AS valid, {_PROBLEM_SQL} AS prob
 
 def validate_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector checked for 784 values in [0, 1]; invalid ones are quarantined."""
+    table = scratch_path(spark, "vector_checks")
     checked = T.validate_vectors(feature_vectors(spark, data_dir))
-    checked.where(~F.col("valid")).write.mode("errorifexists").parquet(
-        scratch_path(spark, "vector_quarantine"))
-    return checked.select("vec_id", "subset", "valid", "problem")
+    # One pass: the valid=false folder, which keeps the vectors, is the quarantine.
+    checked.select("vec_id", "subset", "problem", F.when(~F.col("valid"), F.col("x")).alias("x"), "valid") \
+        .write.mode("errorifexists").partitionBy("valid").parquet(table)
+    return spark.read.parquet(table).select("vec_id", "subset", F.col("valid").cast("boolean"), "problem")
 
 
 def valid_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

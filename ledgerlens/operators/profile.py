@@ -54,9 +54,22 @@ def keep_low_cardinality(df: DataFrame, cols: Sequence[str], max_distinct: int =
 
 
 def approx_distinct_counts(df: DataFrame, cols: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null values per column, in one pass."""
-    aggs = [F.approx_count_distinct(c, rsd).alias(f"{c}__estimate") for c in cols]
-    return _long(df.agg(*aggs), cols, ["estimate"])
+    """HyperLogLog++ estimate of distinct non-null values per column, in one pass.
+
+    Rows are unpivoted into (column, value-as-text) pairs and sketched per
+    column, so each aggregation buffer holds one sketch instead of one per
+    column (wide buffers of many sketches compile and shuffle badly).
+    Binary values are sketched as hex text, other values as their text,
+    both one-to-one.
+    """
+    types = dict(df.dtypes)
+
+    def as_text(c: str) -> Column:
+        return F.hex(c) if types[c] == "binary" else F.col(c).cast("string")
+
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), as_text(c).alias("v")) for c in cols]))
+    return (df.select(pairs.alias("p")).select("p.*")
+              .groupBy("column_name").agg(F.approx_count_distinct("v", rsd).alias("estimate")))
 
 
 def numeric_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -45,7 +45,9 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     task; JSON parsing, line splitting or network training on it would then
     use a single core. Inputs that already have at least as many partitions
     as the cluster has cores are returned unchanged, so large tables pay no
-    extra shuffle.
+    extra shuffle. Apply it to a scan (with filters and projections), not
+    after a shuffle: finding the partition count of a plan with exchanges
+    would run them.
     """
     target = partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:

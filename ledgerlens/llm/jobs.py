@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlens.llm import bpe, decontamination, exact_dedup, language_id, simhash, url_filter
+from ledgerlens.llm import bpe, decontamination, exact_dedup, html_text, language_id, language_model, simhash, url_filter
 from ledgerlens.sources.tables import read_table
 
 #: Host, start of the path, verdict.
@@ -43,3 +44,15 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its predicted language, learned from three quarters of them."""
     return language_id.languages_of(read_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.main_text(read_table(spark, data_dir, "pages"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probabilities of all documents, learned from those outside a fixed seventh."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_texts(docs.select("doc_id", "text", held_out.alias("held_out")))

@@ -22,7 +22,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.columns import settled
 from ledgerlens.llm.texts import word_blocks
 from ledgerlens.session import scratch_path
 
@@ -156,7 +155,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
     read = docs.sparkSession.read.parquet
     texts = read(path).filter("word is null").select("shard", "doc_id", "held_out", "text")
     words = read(path).filter("word is not null").select("shard", "word", "n")
-    counts = settled(words.groupBy("word").agg(F.sum("n").alias("n")))
+    counts_path = scratch_path(docs.sparkSession, "words")
+    words.groupBy("word").agg(F.sum("n").alias("n")).write.parquet(counts_path)
+    counts = read(counts_path)
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count_if(F.col("n") > 0).alias("distinct")).first()
     frequent = {bytes(r.word): r.n for r in
                 counts.filter((F.col("n") > 0) & (F.col("n") >= STATE_SHARE * size.total)).collect()}

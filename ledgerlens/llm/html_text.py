@@ -17,10 +17,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.columns import settled
 from ledgerlens.llm.url_filter import url_host
 
 #: An element is template if it is on this many different pages of its host, and on this share of them.
 MIN_PAGES, MIN_SHARE = 5, 0.2
+#: Hashes and characters of host names up to which every executor gets all templates; more are shuffled.
+BROADCAST_ITEMS = 1 << 20
 
 ARTICLE = {"article", "main"}
 PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "td", "th", "pre", "blockquote", "figcaption"}
@@ -138,7 +141,7 @@ def site_templates(pages: DataFrame) -> DataFrame:
                                 "element": pd.array([r[2] for r in rows], "Int64")})
 
     found = pages.mapInPandas(elements, "host string, page long, element long").distinct()
-    counts = found.groupBy("host", "element").count()
+    counts = settled(found.groupBy("host", "element").count())  # else pages would be parsed twice
     total = counts.filter("element is null").select("host", F.col("count").alias("pages"))
     many = counts.filter(F.col("element").isNotNull() & (F.col("count") >= MIN_PAGES)).join(total, "host")
     return many.filter(F.col("count") >= MIN_SHARE * F.col("pages")).groupBy("host").agg(
@@ -163,6 +166,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     read = pages.select("page_id", "url", F.coalesce(url_host(F.col("url")), F.lit("")).alias("host"),
                         F.coalesce("html", F.lit("")).alias("html"))
-    known = read.join(site_templates(read.select("host", "html")), "host", "left")
+    templates = settled(site_templates(read.select("host", "html")))
+    size = templates.agg(F.coalesce(F.sum(F.size("template") + F.octet_length("host")), F.lit(0))).first()[0]
+    known = read.join(F.broadcast(templates) if size <= BROADCAST_ITEMS else templates, "host", "left")
     return known.select("page_id", "url", _main_text(F.col("html"), F.col("template")).alias("text")).select(
         "page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))

@@ -13,7 +13,7 @@ def fixed_decimals(value: Column, places: int = 4) -> Column:
 
 def percent_text(value: Column, places: int = 2) -> Column:
     """A ratio as a percentage, rounded half-up, followed by ``%``."""
-    return F.concat(fixed_decimals(value * F.lit(100), places), F.lit("%"))
+    return F.concat(fixed_decimals(value.cast("decimal(28,18)") * F.lit(100), places), F.lit("%"))
 
 
 def integer_text(value: Column) -> Column:

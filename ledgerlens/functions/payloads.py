@@ -11,8 +11,24 @@ def _c(col: Column | str) -> Column:
 
 
 def decode_utf8(col: Column | str) -> Column:
-    """Binary message key or value to text; NULL stays NULL."""
-    return F.decode(_c(col), "UTF-8")
+    """Binary message key or value to text, invalid bytes as U+FFFD; NULL stays NULL."""
+    return F.make_valid_utf8(_c(col).cast("string"))
+
+
+def valid_utf8(col: Column | str) -> Column:
+    """Binary message value to text; NULL if it isn't valid UTF-8."""
+    return F.try_validate_utf8(_c(col).cast("string"))
+
+
+# From the end of the last match: anything but numbers, strings as a whole, then one JSON number.
+_BARE_NUMBER = (r'(?s)\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)'
+                r"(-?(?:0|[1-9][0-9]*)(?:[.][0-9]+)?(?:[eE][+-]?[0-9]+)?)(?![0-9.eE+\-\w])")
+
+
+def quote_numbers(json: Column) -> Column:
+    """Bare numbers of a flat JSON object as strings, so that parsing leaves their digits as they are."""
+    flat = ~F.contains(json, F.lit("[")) & (F.length(json) - F.length(F.replace(json, F.lit("{"), F.lit(""))) == 1)
+    return F.when(flat, F.regexp_replace(json, _BARE_NUMBER, r'$1"$2"')).otherwise(json)
 
 
 def encode_string_object(values: dict[str, Column]) -> Column:

@@ -19,7 +19,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ..functions.numbers import lenient_int
-from ..functions.payloads import decode_utf8
+from ..functions.payloads import quote_numbers, valid_utf8
 from ..schema import NUMERIC_FIELDS, RECORD_FIELDS
 
 MESSAGE_ID = ("topic", "partition", "offset")
@@ -32,11 +32,19 @@ def _col(c: str | Column) -> Column:
 def payload_struct(value: str | Column, fields: Sequence[str]) -> Column:
     """The payload's top-level ``fields`` as text, from one parse of the binary value.
 
-    A string field gives its content, a number its digits (in canonical form),
-    a nested value its JSON text. NULL, malformed JSON and non-objects give NULL.
+    A string field gives its content, a bare number its digits as written, a nested value its JSON
+    text (in payloads with nested values, numbers are in canonical form). NULL, invalid UTF-8, a
+    repeated key and anything but exactly one JSON object give NULL.
     """
     spec = ", ".join(f"`{f}`: string" for f in fields)
-    return F.try_variant_get(F.try_parse_json(decode_utf8(_col(value))), "$", f"struct<{spec}>")
+
+    def parse(text: Column) -> Column:
+        # The parser ignores what follows a complete value, so the text must parse inside both kinds of bracket.
+        listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+        named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+        return F.when(named.isNotNull(), F.try_variant_get(listed, "$[0]", f"struct<{spec}>"))
+
+    return once(quote_numbers(valid_utf8(_col(value))), parse)
 
 
 def once(packed: Column, fn: Callable[[Column], Column]) -> Column:

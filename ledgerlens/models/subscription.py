@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame, functions as F
 from ..functions.text import normalise_category
 from ..operators import metrics, profile
 from ..operators.splits import key_bucket
-from ..sources.tables import spread
+from ..sources.tables import laid_out
 from ..schema import CATEGORICAL_FIELDS, KEY_FIELD, NUMERIC_FIELDS, RECORD_FIELDS, STRING_FIELDS
 
-# Answer texts after trimming and lower-casing; the rarer one is the positive class.
-NEGATIVE, POSITIVE = "no", "yes"
+# String columns with more distinct values are left out of the tree models.
+MAX_CATEGORIES = 100
 
 
 @dataclass(frozen=True)
@@ -41,14 +41,15 @@ class Spec:
 def complete_records(df: DataFrame) -> DataFrame:
     """Records with every field present, with the numbers as doubles and a 0/1 label.
 
-    The answer is compared after trimming and lower-casing, so ``' no '`` and
-    ``'NO'`` are the negative class; any other answer is left out.
+    Answers are compared after trimming and lower-casing, so ``' no '`` and
+    ``'NO'`` are one answer. The most frequent one (of equals, the first by code
+    point) is the negative class, any other the positive.
     """
     full = df.na.drop("any", subset=list(RECORD_FIELDS))
     answer = normalise_category("y")
-    return (full.where(answer.isin(NEGATIVE, POSITIVE))
-                .withColumns({c: F.col(c).cast("double") for c in NUMERIC_FIELDS})
-                .withColumn("label", F.when(answer == POSITIVE, 1.0).otherwise(0.0)))
+    most = full.groupBy(answer.alias("answer")).count().orderBy(F.desc("count"), "answer").first()
+    return (full.withColumn("label", (answer != F.lit(most["answer"] if most else "")).cast("double"))
+                .withColumns({c: F.col(c).cast("double") for c in NUMERIC_FIELDS}))
 
 
 def with_split(df: DataFrame, test_share: float, seed: int) -> DataFrame:
@@ -56,7 +57,7 @@ def with_split(df: DataFrame, test_share: float, seed: int) -> DataFrame:
     return df.withColumn("subset", F.when(key_bucket(KEY_FIELD, seed) >= threshold, "test").otherwise("train"))
 
 
-def screened_categories(df: DataFrame, max_distinct: int = 100) -> list[str]:
+def screened_categories(df: DataFrame, max_distinct: int = MAX_CATEGORIES) -> list[str]:
     """String feature columns with at most ``max_distinct`` values; never the label."""
     candidates = [c for c in STRING_FIELDS if c != "y"]
     kept = profile.keep_low_cardinality(df, candidates, max_distinct).where("kept").collect()
@@ -77,9 +78,9 @@ def feature_stages(categorical: Sequence[str]) -> list:
 
 def estimator(name: str, seed: int = 42):
     if name == "decision_tree":
-        return DecisionTreeClassifier(maxDepth=5, maxBins=100, impurity="gini", seed=seed)
+        return DecisionTreeClassifier(maxDepth=5, maxBins=MAX_CATEGORIES + 1, impurity="gini", seed=seed)
     if name == "random_forest":
-        return RandomForestClassifier(numTrees=20, maxDepth=5, maxBins=100, impurity="gini",
+        return RandomForestClassifier(numTrees=20, maxDepth=5, maxBins=MAX_CATEGORIES + 1, impurity="gini",
                                       featureSubsetStrategy="sqrt", bootstrap=True, seed=seed)
     if name == "logistic_regression":
         return LogisticRegression(maxIter=100, regParam=0.0, elasticNetParam=0.0, threshold=0.5,
@@ -88,7 +89,31 @@ def estimator(name: str, seed: int = 42):
 
 
 def fit(train: DataFrame, name: str, categorical: Sequence[str], seed: int = 42) -> PipelineModel:
-    return Pipeline(stages=feature_stages(categorical) + [estimator(name, seed)]).fit(train)
+    prepared = Pipeline(stages=feature_stages(categorical)).fit(train)
+    features = prepared.transform(train).persist()
+    try:
+        return PipelineModel(stages=[*prepared.stages, fit_classifier(features, name, seed)])
+    finally:
+        features.unpersist()
+
+
+def leaf_size(features: DataFrame, sizes: Sequence[int] = (1, 10, 30, 100), folds: int = 3) -> int:
+    """The smallest leaf with which trees are right most often on rows of ``features`` that they have not seen."""
+    fold = F.pmod(F.xxhash64(F.lit("leaf"), KEY_FIELD), F.lit(folds))
+    right = dict.fromkeys(sizes, 0)
+    for size in sizes:
+        for k in range(folds):
+            tree = estimator("decision_tree").setMinInstancesPerNode(size).fit(features.where(fold != k))
+            right[size] += tree.transform(features.where(fold == k)).where("prediction = label").count()
+    return max(sizes, key=lambda size: (right[size], size))
+
+
+def fit_classifier(features: DataFrame, name: str, seed: int = 42):
+    """Train on prepared rows; the decision tree's leaf size is chosen on the same rows."""
+    chosen = estimator(name, seed)
+    if name == "decision_tree":
+        chosen.setMinInstancesPerNode(leaf_size(features))
+    return chosen.fit(features)
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -110,7 +135,7 @@ SPECS = {
 def train_and_report(records: DataFrame, name: str) -> tuple[PipelineModel, DataFrame]:
     """Fit one model on its training rows and report the nine metrics on its test rows."""
     spec = SPECS[name]
-    data = spread(with_split(complete_records(records), spec.test_share, spec.seed)).persist()
+    data = laid_out(with_split(complete_records(records), spec.test_share, spec.seed), KEY_FIELD).persist()
     try:
         cats = list(spec.categorical) if spec.categorical is not None else screened_categories(data)
         model = fit(data.where("subset = 'train'"), name, cats)
@@ -129,7 +154,7 @@ def compare(records: DataFrame, names: Sequence[str] = ("decision_tree", "random
                                                          "logistic_regression"),
             test_share: float = 0.3, seed: int = 42) -> tuple[dict[str, PipelineModel], DataFrame]:
     """Train every model on one shared split and rank them by F1 on the shared test rows."""
-    data = spread(with_split(complete_records(records), test_share, seed)).persist()
+    data = laid_out(with_split(complete_records(records), test_share, seed), KEY_FIELD).persist()
     try:
         train, test = data.where("subset = 'train'"), data.where("subset = 'test'")
         screened = screened_categories(data)
@@ -143,7 +168,7 @@ def compare(records: DataFrame, names: Sequence[str] = ("decision_tree", "random
                 prep = Pipeline(stages=feature_stages(cats)).fit(train)
                 prepared[cats] = (prep, prep.transform(train).persist())
             prep, features = prepared[cats]
-            classifier = estimator(name).fit(features)
+            classifier = fit_classifier(features, name)
             models[name] = PipelineModel(stages=[*prep.stages, classifier])
             counts = metrics.with_ratios(metrics.binary_counts(score(models[name], test)))
             counts = counts.select(F.lit(name).alias("model"), "*")

@@ -274,9 +274,7 @@ ASSEMBLE_FEATURES_SQL = (
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One array of 16 doubles per complete record: numbers, then frequency indexes."""
     df = bank_records(spark, data_dir).select(KEY_FIELD, *NUMERIC_FIELDS, *CATEGORICAL_FIELDS)
-    vocab = features.frequency_vocabularies(df, CATEGORICAL_FIELDS)
-    out = features.frequency_index(df.na.drop("any", subset=list(NUMERIC_FIELDS)),
-                                   CATEGORICAL_FIELDS, vocabularies=vocab)
+    out = features.frequency_index(df.na.drop("any", subset=list(NUMERIC_FIELDS)), CATEGORICAL_FIELDS, ranked_in=df)
     return out.select(KEY_FIELD, features.feature_array(
         NUMERIC_FIELDS, [f"{c}_indexed" for c in CATEGORICAL_FIELDS]).alias("features"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import bpe, decontamination, exact_dedup, html_text, language_id, language_model, simhash, url_filter
+from ledgerlens.llm import bpe, decontamination, exact_dedup, html_text, language_id, language_model, license_scan, simhash, url_filter
 from ledgerlens.sources.tables import read_table
 
 #: Host, start of the path, verdict.
@@ -56,3 +56,8 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return language_model.score_texts(docs.select("doc_id", "text", held_out.alias("held_out")))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the license notices found in it."""
+    return license_scan.scan(read_table(spark, data_dir, "documents"))

@@ -33,22 +33,31 @@ def _shingles(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, rows, repeat(0)), np.uint64)
 
 
+def _near_windows(hashes: np.ndarray, template: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and shingles of the windows that share a band with the template.
+
+    A band's smallest value is one of the template's own shingles, so only windows with one of those can match.
+    A text shorter than the template is one window.
+    """
+    known, steps = np.flatnonzero(np.isin(hashes, template)), np.arange(len(template))
+    starts = np.unique(np.clip(known[:, None] - steps, 0, max(0, len(hashes) - len(template))))
+    windows = hashes[np.minimum(starts[:, None] + steps, len(hashes) - 1)]
+    near = np.zeros(len(starts), bool)
+    for factor in _FACTORS:
+        near |= (windows * factor).min(1) == (template * factor).min()
+    return starts[near], windows[near]
+
+
 def find_notices(text: str | None, templates: dict[str, np.ndarray]) -> list[tuple[str, int, float]]:
     """License, first word (counted from 0) and containment of each notice; of overlapping windows the best."""
     longest = max(map(len, templates.values()), default=0) + SHINGLE - 1
+    every = np.concatenate([*templates.values(), np.zeros(0, np.uint64)])
     found, start = {}, 0
     for words in word_blocks(text, longest - 1):
         hashes = _shingles(words)
-        near = {name: np.zeros(max(0, len(hashes) - len(t) + 1), bool) for name, t in templates.items()}
-        for factor in _FACTORS:
-            mixed = hashes * factor
-            for name, template in templates.items():
-                if len(near[name]):
-                    windows = np.lib.stride_tricks.sliding_window_view(mixed, len(template))
-                    near[name] |= windows.min(1) == (template * factor).min()
-        for name, template in templates.items():
-            for at in np.flatnonzero(near[name]):
-                share = float(np.isin(template, hashes[at:at + len(template)]).mean())
+        for name, template in templates.items() if np.isin(hashes, every).any() else ():
+            for at, window in zip(*_near_windows(hashes, template)):
+                share = float(np.isin(template, window).mean())
                 if share >= CONTAINMENT:
                     found[name, start + int(at)] = share
         start += max(0, len(words) - (longest - 1))

@@ -1,6 +1,10 @@
 """License notices in made-up texts."""
 
-from ledgerlens.llm import license_scan
+import random
+
+import numpy as np
+
+from ledgerlens.llm import license_scan, texts
 
 
 def test_notices(spark):
@@ -9,3 +13,20 @@ def test_notices(spark):
     got = {r.doc_id: r for r in license_scan.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got[1].licenses == ["GPL-3.0", "MIT"] and [n.first_word for n in got[1].notices] == [7, 1, 20]
     assert got[2].notices == got[3].notices == got[4].notices == [] and got[5].notices[0].first_word == 3000
+
+
+def test_bands_miss_no_window(monkeypatch):
+    """Against the containment of every window, on texts of few words, also when read in small pieces."""
+    rng = random.Random(1)
+    notice = "a b c d e f g h i j k l"
+    template = {"L": license_scan._shingles(notice.encode().split())}
+    for piece in (texts.PIECE, 40):
+        monkeypatch.setattr(texts, "PIECE", piece)
+        for _ in range(60):
+            words = [w for _ in range(4) for w in rng.choices("xyzab", k=rng.randrange(9)) + notice.split()[:rng.choice([5, 11, 12])]]
+            hashes = license_scan._shingles(" ".join(words).encode().split())
+            shares = [np.isin(template["L"], hashes[i:i + 8]).mean() for i in range(max(1, len(hashes) - 7))]
+            got = license_scan.find_notices(" ".join(words), template)
+            assert bool(got) == (max(shares) >= license_scan.CONTAINMENT)
+            assert all(shares[at] == share for _, at, share in got)
+    assert license_scan.find_notices("a b c d e f g h i j k", template) == [("L", 0, 0.875)]

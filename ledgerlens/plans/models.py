@@ -10,8 +10,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..models import education, subscription as sub
-from ..operators import metrics
-from ..schema import KEY_FIELD, NUMERIC_FIELDS
+from ..operators import clean, features, metrics, profile
+from ..schema import CATEGORICAL_FIELDS, KEY_FIELD, NUMERIC_FIELDS
 from ..session import scratch_path
 from ..sources.tables import bank_records
 
@@ -154,31 +154,35 @@ def train_and_serve_anomaly_model(spark: SparkSession, data_dir: str) -> DataFra
 def explore_and_tune_education(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exploration run end to end, summarised as (step, metric, value) rows.
 
-    Encode, impute, rebuild education from its indicators, scale, profile
-    (box plots, outliers, correlations), then train, tune and compare the
-    education classifiers. Each step is the corresponding job of this
-    package; the summary keeps one or two numbers per step.
+    Every step works on what the one before left: records with a known education get their other
+    gaps filled, education is encoded as indicators and rebuilt from them, numbers are scaled and
+    profiled, outliers go, and the education classifiers are trained, tuned and compared on the rest.
     """
-    from . import records as R
-
-    out = []
-    onehot = R.one_hot_encode(spark, data_dir)
-    out.append(("one_hot", "indicators", float(onehot.select(F.size("indicators")).first()[0] or 0)))
-    nulls = {r["column_name"]: r["nulls"] for r in R.null_counts(spark, data_dir).collect()}
-    out.append(("impute", "values_filled", float(sum(v for k, v in nulls.items() if k != KEY_FIELD and k != "y"))))
-    restored = R.collapse_one_hot(spark, data_dir).join(
-        bank_records(spark, data_dir).select(KEY_FIELD, "education"), KEY_FIELD)
-    out.append(("collapse_one_hot", "restored_share", restored.where("education IS NOT NULL").agg(
-        F.avg((F.col("education") == F.col("education_restored")).cast("double"))).first()[0]))
-    out.append(("min_max_scale", "rows", float(R.min_max_scale(spark, data_dir).count())))
-    box = R.box_stats(spark, data_dir).agg(F.sum("outliers")).first()[0]
-    out.append(("box_stats", "outliers", float(box or 0)))
-    out.append(("drop_zscore_outliers", "rows_kept", float(R.drop_zscore_outliers(spark, data_dir).count())))
-    corr = R.correlation_matrix(spark, data_dir).where("col_a <> col_b").agg(F.max(F.abs("pearson"))).first()[0]
-    out.append(("correlation_matrix", "max_abs_pearson", corr))
-    out.append(("train_education_forest", "accuracy", train_education_forest(spark, data_dir).first()["accuracy"]))
-    grid = grid_search_forest(spark, data_dir).where("best").first()
-    out.append(("grid_search_forest", "best_mean_accuracy", grid["mean_accuracy"]))
-    out.append(("train_one_vs_rest", "accuracy", train_one_vs_rest(spark, data_dir).first()["accuracy"]))
-    return spark.createDataFrame([(s, m, None if v is None else float(v)) for s, m, v in out],
+    records = bank_records(spark, data_dir).where("education is not null")
+    categories = [c for c in CATEGORICAL_FIELDS if c != "education"]
+    gaps = records.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in [*categories, *NUMERIC_FIELDS]]).first()
+    fills = clean.fit_fills(records, categories, NUMERIC_FIELDS)
+    numbers = [c for c in NUMERIC_FIELDS if fills[c] is not None]
+    filled = clean.impute(records, fills)
+    indicators, vocabulary = features.one_hot_map(filled, "education")
+    rebuilt = filled.withColumn("education", features.collapse_one_hot(indicators, vocabulary, "education_"))
+    path = scratch_path(spark, "scaled_records")
+    clean.min_max_scale(rebuilt, numbers).write.parquet(path)
+    scaled = spark.read.parquet(path)
+    outliers = profile.box_stats(scaled, numbers).agg(F.sum("outliers")).first()[0]
+    path = scratch_path(spark, "usual_records")
+    clean.drop_zscore_outliers(scaled, numbers).write.parquet(path)
+    usual = spark.read.parquet(path)
+    related = profile.correlation_matrix(usual, numbers).where("col_a <> col_b").agg(F.max(F.abs("pearson"))).first()[0]
+    grid, _ = education.grid_search(usual)
+    steps = [("impute", "values_filled", sum(n for c, n in gaps.asDict().items() if fills[c] is not None)),
+             ("one_hot", "indicators", max(0, len(vocabulary) - 1)),
+             ("min_max_scale", "rows", scaled.count()),
+             ("box_stats", "outliers", outliers),
+             ("drop_zscore_outliers", "rows_kept", usual.count()),
+             ("correlation_matrix", "max_abs_pearson", related),
+             ("train_education_forest", "accuracy", education.forest_accuracy(usual).first()["accuracy"]),
+             ("grid_search_forest", "best_mean_accuracy", grid.where("best").first()["mean_accuracy"]),
+             ("train_one_vs_rest", "accuracy", education.one_vs_rest_accuracy(usual).first()["accuracy"])]
+    return spark.createDataFrame([(s, m, None if v is None else float(v)) for s, m, v in steps],
                                  "step string, metric string, value double")

@@ -65,11 +65,11 @@ def balanced(df: DataFrame) -> DataFrame:
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
-def laid_out(df: DataFrame, key: str, rows: int = 1_000_000) -> DataFrame:
-    """Rows dealt by a hash of ``key`` and sorted by it, about ``rows`` to a partition, eight at least.
+def laid_out(df: DataFrame, key: str, rows: int = 1_000_000, least: int = 8) -> DataFrame:
+    """Rows dealt by a hash of ``key`` and sorted by it, about ``rows`` to a partition, in ``least`` partitions or more.
 
     Tree learners sample by partition and row, so a layout that depends only
     on the data gives the same model on any number of cores.
     """
-    partitions = max(8, -(-df.count() // rows))
+    partitions = max(least, -(-df.count() // rows))
     return df.repartition(partitions, key).sortWithinPartitions(key)

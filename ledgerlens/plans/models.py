@@ -165,7 +165,8 @@ def explore_and_tune_education(spark: SparkSession, data_dir: str) -> DataFrame:
     numbers = [c for c in NUMERIC_FIELDS if fills[c] is not None]
     filled = clean.impute(records, fills)
     indicators, vocabulary = features.one_hot_map(filled, "education")
-    rebuilt = filled.withColumn("education", features.collapse_one_hot(indicators, vocabulary, "education_"))
+    rebuilt = filled.withColumn("education", features.collapse_one_hot(
+        indicators, "education_", vocabulary[0] if vocabulary else None))
     path = scratch_path(spark, "scaled_records")
     clean.min_max_scale(rebuilt, numbers).write.parquet(path)
     scaled = spark.read.parquet(path)

@@ -298,7 +298,7 @@ def collapse_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     m, vocab = features.one_hot_map(df, "education")
     encoded = df.select(KEY_FIELD, m.alias("indicators"))
     return encoded.select(KEY_FIELD, features.collapse_one_hot(
-        F.col("indicators"), vocab, "education_").alias("education_restored"))
+        F.col("indicators"), "education_", vocab[0] if vocab else None).alias("education_restored"))
 
 
 # --------------------------------------------------------------- splits

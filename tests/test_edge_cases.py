@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import display, fields, numbers
+from ledgerlens.models import education
 from ledgerlens.operators import features
 from ledgerlens.operators.messages import payload_struct
+from ledgerlens.schema import CATEGORICAL_FIELDS, NUMERIC_FIELDS
 from ledgerlens.sources.topics import FileTransport, read_dump_stream
 
 PAYLOADS = {
@@ -64,3 +66,26 @@ def test_dump_stream_leaves_neighbours_alone(spark, tmp_path):
         "checkpointLocation", str(tmp_path / "ckpt")).start()
     query.awaitTermination()
     assert spark.table("dump_rows").count() == 5
+
+
+def test_indicators_of_many_values(spark):
+    values = [f"value {i}" for i in range(12_000)]
+    df = spark.createDataFrame([(v,) for v in [values[0], values[-1], 'quoted "é"', None]], "education string")
+    many = df.unionAll(spark.createDataFrame([(v,) for v in values], "education string"))
+    indicators, vocabulary = features.one_hot_map(many, "education")
+    rebuilt = features.collapse_one_hot(F.col("m"), "education_", vocabulary[0])
+    rows = df.select("education", indicators.alias("m")).select("education", F.size("m").alias("n"), rebuilt.alias("r")).collect()
+    assert {r.n for r in rows} == {12_000}
+    assert [r.r for r in rows] == [r.education or vocabulary[0] for r in rows]
+
+
+def test_education_features_of_many_values(spark):
+    jobs = spark.range(3_000).selectExpr(
+        "id AS record_id", "concat('job ', id) AS job", "if(id % 2 = 0, 'primary', 'tertiary') AS education",
+        "'yes' AS y", *[f"cast(id % 50 AS int) AS {c}" for c in NUMERIC_FIELDS],
+        *[f"cast(NULL AS string) AS `{c}`" for c in CATEGORICAL_FIELDS if c not in ("job", "education")])
+    model = education.fit_features(jobs)
+    found = model.transform(jobs.where("record_id IN (0, 7)")).orderBy("record_id").collect()
+    # The first job in sorted order has no indicator, like fields with a single value or none.
+    assert [(r.features.size, r.features.numNonzeros()) for r in found] == [
+        (len(NUMERIC_FIELDS) + 2_999, 0), (len(NUMERIC_FIELDS) + 2_999, len(NUMERIC_FIELDS) + 1)]

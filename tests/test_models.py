@@ -81,9 +81,14 @@ def test_streamed_scores_equal_batch_scores(spark, odd_dir):
     assert all(abs(a.probability - b.probability) < 1e-12 for a, b in zip(got, want))
 
 
+def majority_share(spark, data_dir):
+    test = education.split(bank_records(spark, data_dir)).where("subset = 'test'")
+    return max(r["count"] for r in test.groupBy("education").count().collect()) / test.count()
+
+
 def test_education_forest_beats_majority(spark, sf_mid):
     r = models.train_education_forest(spark, sf_mid).first()
-    assert 0.0 <= r["accuracy"] <= 1.0 and r["test_rows"] > 0
+    assert majority_share(spark, sf_mid) <= r["accuracy"] <= 1.0 and r["test_rows"] > 0
     records = spark.read.parquet(f"{sf_mid}/bank_records.parquet").where("education IS NOT NULL")
     n = records.count()
     assert r["test_rows"] == -(-3 * n // 10)
@@ -91,7 +96,7 @@ def test_education_forest_beats_majority(spark, sf_mid):
 
 def test_one_vs_rest_accuracy(spark, sf_mid):
     r = models.train_one_vs_rest(spark, sf_mid).first()
-    assert 0.0 <= r["accuracy"] <= 1.0
+    assert majority_share(spark, sf_mid) - 0.01 <= r["accuracy"] <= 1.0
 
 
 def test_grid_search_table(spark, sf_small):

@@ -31,6 +31,8 @@ PRIOR = 0.5
 STRANGE = 1e-7
 #: Longer runs of letters are scored in parts of this length, within the range of floating-point numbers.
 PART = 30
+#: Characters of text that are split into words at a time.
+PIECE_CHARS = 1 << 20
 #: Word scores that a Python worker remembers between batches.
 REMEMBERED_WORDS = 500_000
 WORD = re.compile(r"[^\W\d_]+")
@@ -140,6 +142,25 @@ def fit(docs: DataFrame, text: Column, language: Column, path: str | None = None
     return docs.sparkSession.sparkContext.broadcast(PieceModel(languages, places, chances))
 
 
+def _word_blocks(texts: Iterable[str | None]) -> Iterator[list[tuple[int, list[str]]]]:
+    """The words of all texts with letters, as (place of the text, words), about ``PIECE_CHARS`` characters at a time."""
+    block, size = [], 0
+    for place, text in enumerate(texts):
+        if not text or not LETTER.search(text):
+            continue
+        text, start = text.lower(), 0
+        while start < len(text):
+            cut_word = WORD.match(text, start + PIECE_CHARS)
+            end = cut_word.end() if cut_word else min(start + PIECE_CHARS, len(text))
+            block.append((place, WORD.findall(text, start, end)))
+            size += end - start
+            start = end
+            if size >= PIECE_CHARS:
+                yield block
+                block, size = [], 0
+    yield block
+
+
 _scores: dict[int, WordScores] = {}
 
 
@@ -162,14 +183,19 @@ def identify(text: Column, model: Broadcast) -> Column:
     def predicted(texts: pd.Series) -> pd.DataFrame:
         scores = _word_scores(model)
         languages = scores.model.languages
-        found = [WORD.findall(t.lower()) if t and LETTER.search(t) else [] for t in texts]
-        scores.add(set().union(*found))
+        totals: dict[int, np.ndarray] = {}
+        for block in _word_blocks(texts) if languages else ():
+            scores.add(set().union(*(words for _, words in block)))
+            for place, words in block:
+                if words:
+                    rows = np.fromiter(map(scores.__getitem__, words), np.int64, len(words))
+                    totals[place] = totals.get(place, 0.0) + scores.table[rows].sum(0)
         out = []
-        for words in found:
-            if not words or not languages:
+        for place in range(len(texts)):
+            total = totals.get(place)
+            if total is None:
                 out.append((UNKNOWN, 0.0))
                 continue
-            total = scores.table[np.fromiter(map(scores.__getitem__, words), np.int64, len(words))].sum(0)
             best = int(total.argmax())
             out.append((languages[best], float(1 / np.exp(total - total[best]).sum())))
         return pd.DataFrame(out, columns=["lang", "score"])

@@ -155,3 +155,13 @@ def test_probabilities_of_a_state_add_up_to_one():
                                  language_id.languages_of])
 def test_empty_tables(docs, job):
     assert job(docs.limit(0)).count() == 0
+
+
+def test_words_of_long_texts(monkeypatch):
+    monkeypatch.setattr(language_id, "PIECE_CHARS", 4)
+    texts = ["One two, three 4 fourteen", None, "", "12 ²", "a", "Überlang"]
+    found = {}
+    for block in language_id._word_blocks(texts):
+        for place, words in block:
+            found.setdefault(place, []).extend(words)
+    assert found == {0: ["one", "two", "three", "fourteen"], 4: ["a"], 5: ["überlang"]}

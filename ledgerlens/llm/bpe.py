@@ -30,6 +30,8 @@ WORDS = regex.compile(
 WIDE_GAP = re.compile(r"\s\s")
 #: Encoded words that a Python worker remembers; others are encoded anew each time.
 REMEMBERED_WORDS = 400_000
+#: Longer words, such as whole sentences without spaces, aren't remembered.
+REMEMBERED_CHARS = 64
 NEVER = 1 << 60
 
 
@@ -118,7 +120,7 @@ class BytePairCoder(dict):
 
     def __missing__(self, text: str) -> bytes:
         packed = self._encode_plain(" " + text)
-        if len(self) < REMEMBERED_WORDS:
+        if len(self) < REMEMBERED_WORDS and len(text) <= REMEMBERED_CHARS:
             self[text] = packed
         return packed
 
@@ -128,7 +130,7 @@ class BytePairCoder(dict):
             if (ids := self.words.get(word)) is None:
                 tokens = self.word_tokens(word.encode())
                 ids = struct.pack(f"<{len(tokens)}I", *tokens)
-                if len(self.words) < REMEMBERED_WORDS:
+                if len(self.words) < REMEMBERED_WORDS and len(word) <= REMEMBERED_CHARS:
                     self.words[word] = ids
             packed.append(ids)
         return b"".join(packed)

@@ -1,146 +1,159 @@
 """Log-probabilities of texts under a word n-gram model of the corpus itself.
 
-The model is a weighted backoff automaton. The root state knows every word of the corpus. Frequent
-words have a state of their own, with arcs for the words that often follow them; all other words are
-reached by a failure arc to the root, at a cost that makes the probabilities of a state add up to
-one. Scoring a text is one pass from left to right that carries the state.
-
-Word counts grow with the corpus, so they are never gathered in one place. Texts are dealt into
-shards of some megabytes, and every shard gets the counts of its own words. States and arcs are
-those above a share of all tokens, which bounds their number whatever the size of the corpus.
+The model is a weighted backoff automaton. Every word of the corpus is a state, with an arc for each
+word that ever follows it; all other words are reached by a failure arc to the root, which knows every
+word. The end of a text is also the state in which the next one starts. What a failure arc costs
+depends on how often its word was seen (a Dirichlet prior around the root's probabilities), so that
+the probabilities of a state add up to one.
+
+Counts of words and pairs grow with the corpus, so they are never gathered in one place. Texts are
+dealt into shards of some megabytes. A shard sends the keys of its words and pairs, cut into ranges, to
+be added up with those of other shards, and gets back the counts of its own keys. Keys are 64-bit
+hashes; of n distinct ones about n * n / 2**64 share a key with another.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from math import log10
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.columns import settled
 from ledgerlens.llm.texts import word_blocks
 from ledgerlens.session import scratch_path
 
 #: The token that ends every text; no word is empty.
 END = b""
-#: Text per shard.
-SHARD_BYTES = 16 << 20
-#: Least share of all training tokens of a word with a state, and of a pair of words with an arc:
-#: at most 10,000 states and 200,000 arcs.
-STATE_SHARE, ARC_SHARE = 1e-4, 5e-6
-#: Taken off each count, for words and pairs not seen.
+#: Characters of text per shard, and tokens for each range of keys that is added up in one task.
+SHARD_CHARS, RANGE_TOKENS = 16 << 20, 1 << 21
+#: Taken off each word's count, for words not seen.
 DISCOUNT = 0.5
+#: How many sightings of a word the root's probabilities weigh as much as.
+PRIOR = 100
+_FACTOR, _PAIR = np.uint64(0x9E3779B97F4A7C15), np.uint64(1)
 
 
-def _tokens(text: str | None) -> Iterator[list[bytes]]:
-    yield from word_blocks(text)
-    yield [END]
+def _packed(values: np.ndarray) -> bytes:
+    """Compressed, with the first bytes of all values first, then the second ones and so on."""
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, size * width, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).ravel()
+
+
+def _words(text: str | None) -> np.ndarray:
+    """The keys of a text's words and its end; keys of words are even."""
+    hashes = map(xxhash.xxh64_intdigest, chain(chain.from_iterable(word_blocks(text)), [END]))
+    return np.fromiter(hashes, np.uint64) & ~_PAIR
+
+
+def _keys(words: np.ndarray) -> np.ndarray:
+    """The keys of all words of some texts, then those of each with the word before it, which are odd."""
+    return np.concatenate([words, (np.roll(words, 1) * _FACTOR + words) | _PAIR])
 
 
 def _shards(docs: DataFrame) -> str:
-    """Write the texts with their shard, and for each shard its words with their training counts; the table's path."""
+    """Write each shard as one row: its texts as places in a list of the shard's words; the table's path."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = TaskContext.get().partitionId() << 32
-        size, trained, other = 0, Counter(), Counter()
-
-        def table(count: int, **columns) -> pa.RecordBatch:
-            kinds = {"shard": pa.int64(), "doc_id": id_arrow, "held_out": pa.bool_(), "text": pa.string(),
-                     "word": pa.binary(), "n": pa.int64()}
-            return pa.RecordBatch.from_arrays(
-                [columns[k] if k in columns else pa.nulls(count, t) for k, t in kinds.items()], list(kinds))
+        shard, size, rows = TaskContext.get().partitionId() << 32, 0, []
+        id_arrow = pa.int64()
 
-        def words() -> pa.RecordBatch:
-            found = [*trained, *(other.keys() - trained.keys())]
-            return table(len(found), shard=pa.array([shard] * len(found), pa.int64()), word=pa.array(found, pa.binary()),
-                         n=pa.array([trained[w] for w in found], pa.int64()))
+        def table() -> pa.RecordBatch:
+            ids, held_out, texts = zip(*rows)
+            words, places = np.unique(np.concatenate(texts), return_inverse=True)
+            return pa.RecordBatch.from_arrays([
+                pa.array([shard], pa.int64()), pa.array([ids], pa.list_(id_arrow)), pa.array([held_out], pa.list_(pa.bool_())),
+                pa.array([list(map(len, texts))], pa.list_(pa.int64())), pa.array([_packed(places.astype(np.uint32))], pa.binary()),
+                pa.array([len(words)], pa.int64()), pa.array([_packed(np.diff(words, prepend=np.uint64(0)))], pa.binary())],
+                ["shard", "doc_id", "held_out", "sizes", "places", "n_words", "words"])
 
-        id_arrow = pa.int64()
         for batch in batches:
             id_arrow = batch.schema.field("doc_id").type
-            shards = []
-            for text, held_out in zip(batch["text"], batch["held_out"]):
+            for doc_id, held_out, text in zip(batch["doc_id"], batch["held_out"], batch["text"]):
                 content = text.as_py()
-                for block in _tokens(content):
-                    (other if held_out.as_py() else trained).update(block)
-                shards.append(shard)
+                rows.append((doc_id.as_py(), held_out.as_py(), _words(content)))
                 size += len(content or "")
-                if size > SHARD_BYTES:
-                    yield words()
+                if size > SHARD_CHARS:
+                    yield table()
                     shard, size = shard + 1, 0
-                    trained.clear()
-                    other.clear()
-            yield table(len(batch), shard=pa.array(shards, pa.int64()), doc_id=batch["doc_id"],
-                        held_out=batch["held_out"], text=batch["text"].cast(pa.string()))
-        if trained or other:
-            yield words()
+                    rows.clear()
+        if rows:
+            yield table()
 
     path = scratch_path(docs.sparkSession, "shards")
-    docs.mapInArrow(deal, f"shard long, doc_id {id_type}, held_out boolean, text string, word binary, n long") \
-        .write.parquet(path)
+    docs.mapInArrow(deal, f"shard long, doc_id array<{id_type}>, held_out array<boolean>, sizes array<long>, "
+                          "places binary, n_words long, words binary").write.parquet(path)
     return path
 
 
-def _frequent_pairs(texts: DataFrame, states: set[bytes], least: float) -> dict[bytes, dict[bytes, int]]:
-    """How often a word with a state is followed by another (or the end), for pairs of at least ``least``."""
-    known = texts.sparkSession.sparkContext.broadcast(states)
+def _tokens(shard: dict) -> np.ndarray:
+    """The keys of the words of all texts of a shard, one text after the other."""
+    words = np.cumsum(_unpacked(shard["words"], shard["n_words"], np.uint64))
+    return words[_unpacked(shard["places"], sum(shard["sizes"]), np.uint32)]
+
+
+def _corpus_counts(shards: DataFrame) -> DataFrame:
+    """The training counts of each shard's keys in all shards, by range: shard, range, size, counts and distinct.
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, pairs = known.value, Counter()
+    The sum of ``distinct`` is the number of different words in training.
+    """
+    tokens = F.aggregate("sizes", F.lit(0).cast("long"), lambda total, n: total + n)
+    ranges = 1 + (shards.agg(F.sum(tokens)).first()[0] or 0) // RANGE_TOKENS
+    kinds = "shard long, range long, size long, "
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bounds = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
         for batch in batches:
-            for text in batch["text"]:
-                before = None
-                for block in _tokens(text.as_py()):
-                    kept = [w if w in frequent else None for w in block]
-                    pairs.update(zip([before, *kept], kept))
-                    before = kept[-1]
-        found = [(a, b, n) for (a, b), n in pairs.items() if a is not None and b is not None]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([r[0] for r in found], pa.binary()), pa.array([r[1] for r in found], pa.binary()),
-             pa.array([r[2] for r in found], pa.int64())], ["word", "next", "n"])
-
-    counted = (texts.select("text").mapInArrow(count_pairs, "word binary, next binary, n long")
-               .groupBy("word", "next").agg(F.sum("n").alias("n")).filter(F.col("n") >= max(least, 2)))
-    arcs: dict[bytes, dict[bytes, int]] = {}
-    for r in counted.collect():
-        arcs.setdefault(bytes(r.word), {})[bytes(r.next)] = r.n
-    return arcs
-
-
-class Automaton:
-    """The states above the root: log-probabilities of their arcs, and the cost of their failure arcs."""
-
-    def __init__(self, counts: dict[bytes, int], pairs: dict[bytes, dict[bytes, int]], total: int, distinct: int) -> None:
-        self.total, self.distinct = total, distinct
-        self.arcs: dict[bytes, tuple[dict[bytes, float], float]] = {}
-        for word, following in pairs.items():
-            chances = {w: (n - DISCOUNT) / counts[word] for w, n in following.items()}
-            at_root = sum((counts[w] - DISCOUNT) / total for w in following)
-            fail = log10((1 - sum(chances.values())) / (1 - at_root))
-            self.arcs[word] = {w: log10(p) for w, p in chances.items()}, fail
-
-    def at_root(self, counts: np.ndarray) -> np.ndarray:
-        """Log-probabilities by count; all words never seen share what was taken off the others."""
-        unseen = DISCOUNT * max(self.distinct, 1) / max(self.total, 1)
-        return np.log10(np.where(counts > 0, (counts - DISCOUNT) / max(self.total, 1), unseen))
-
-    def score(self, tokens: list[bytes], root: list[float], state: bytes | None) -> tuple[float, bytes | None]:
-        """The log-probability of ``tokens`` from ``state`` on, and the state reached."""
-        total, states = 0.0, self.arcs
-        here = states.get(state)
-        for token, chance in zip(tokens, root):
-            if here is None:
-                total += chance
-            else:
-                arc = here[0].get(token)
-                total += here[1] + chance if arc is None else arc
-            here = states.get(token)
-        return total, tokens[-1]
+            for row in range(len(batch)):
+                shard = {name: batch[name][row].as_py() for name in batch.schema.names}
+                keys, place = np.unique(_keys(_tokens(shard)), return_inverse=True)
+                trained = np.tile(np.repeat(np.logical_not(shard["held_out"]), shard["sizes"]), 2)
+                counts = np.bincount(place[trained], minlength=len(keys))
+                at = np.searchsorted(keys, bounds)
+                parts = list(zip(np.split(keys, at), np.split(counts, at)))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([shard["shard"]] * ranges, pa.int64()), pa.array(range(ranges), pa.int64()),
+                    pa.array([len(k) for k, _ in parts], pa.int64()),
+                    pa.array([_packed(np.diff(k, prepend=np.uint64(0))) for k, _ in parts], pa.binary()),
+                    pa.array([_packed(n) for _, n in parts], pa.binary())], ["shard", "range", "size", "keys", "counts"])
+
+    def add(rows: pa.Table) -> pa.Table:
+        sizes = rows["size"].to_pylist()
+        keys = np.concatenate([np.cumsum(_unpacked(k, n, np.uint64)) for k, n in zip(rows["keys"].to_pylist(), sizes)])
+        counts = np.concatenate([_unpacked(c, n, np.int64) for c, n in zip(rows["counts"].to_pylist(), sizes)])
+        found, place = np.unique(keys, return_inverse=True)
+        total = np.bincount(place, counts, len(found)).astype(np.int64)
+        distinct = int(((total > 0) & (found & _PAIR == 0)).sum())
+        answers = np.split(total[place], np.cumsum(sizes)[:-1])
+        return pa.table([rows["shard"], rows["range"], rows["size"], pa.array(map(_packed, answers), pa.binary()),
+                         pa.array([distinct] + [0] * (len(sizes) - 1), pa.int64())],
+                        ["shard", "range", "size", "counts", "distinct"])
+
+    pieces = shards.drop("doc_id").mapInArrow(cut, kinds + "keys binary, counts binary")
+    return settled(pieces.groupBy("range").applyInArrow(add, kinds + "counts binary, distinct long"))
+
+
+def chances(pair: np.ndarray, before: np.ndarray, word: np.ndarray, total: int, distinct: int) -> np.ndarray:
+    """Probabilities of words by the training counts of the pair, the word before and the word itself.
+
+    All words never seen share what was taken off the others.
+    """
+    unseen = DISCOUNT * distinct / total if total else 1.0
+    root = np.where(word > 0, (word - DISCOUNT) / max(total, 1), unseen)
+    return (pair + PRIOR * root) / (before + PRIOR)
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -152,43 +165,28 @@ def score_texts(docs: DataFrame) -> DataFrame:
     nothing to learn from, every token has probability one under the model.
     """
     path = _shards(docs.select("doc_id", F.coalesce("held_out", F.lit(False)).alias("held_out"), "text"))
-    read = docs.sparkSession.read.parquet
-    texts = read(path).filter("word is null").select("shard", "doc_id", "held_out", "text")
-    words = read(path).filter("word is not null").select("shard", "word", "n")
-    counts_path = scratch_path(docs.sparkSession, "words")
-    words.groupBy("word").agg(F.sum("n").alias("n")).write.parquet(counts_path)
-    counts = read(counts_path)
-    size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count_if(F.col("n") > 0).alias("distinct")).first()
-    frequent = {bytes(r.word): r.n for r in
-                counts.filter((F.col("n") > 0) & (F.col("n") >= STATE_SHARE * size.total)).collect()}
-    pairs = _frequent_pairs(texts.filter("not held_out"), set(frequent), ARC_SHARE * size.total)
-    shared = docs.sparkSession.sparkContext.broadcast(Automaton(frequent, pairs, size.total, size.distinct))
+    shards = docs.sparkSession.read.parquet(path)
+    counts = _corpus_counts(shards)
+    texts = shards.select(F.explode(F.arrays_zip("held_out", "sizes")).alias("text"))
+    total = texts.filter("not text.held_out").agg(F.sum("text.sizes")).first()[0] or 0
+    distinct = counts.agg(F.sum("distinct")).first()[0] or 0
 
     def score(rows: pa.Table, known: pa.Table) -> pa.Table:
-        model = shared.value
-        place = {w: i for i, w in enumerate(known["word"].to_pylist())}
-        seen = known["n"].to_numpy()
-        root, added = model.at_root(seen), np.log10(seen + 1.0)
-        out = []
-        for text in rows["text"]:
-            n_tokens = n_known = 0
-            base = chance = 0.0
-            state = None
-            for block in _tokens(text.as_py()):
-                at = np.fromiter(map(place.__getitem__, block), np.int64, len(block))
-                n_tokens += len(block)
-                n_known += int((seen[at] > 0).sum())
-                base += float(added[at].sum())
-                more, state = model.score(block, root[at].tolist(), state)
-                chance += more
-            out.append((n_tokens, n_known, model.total, base - n_tokens * log10(model.total + model.distinct + 1), chance))
-        columns = list(zip(*out)) or [[]] * 5
-        kinds = [pa.int64()] * 3 + [pa.float64()] * 2
-        return pa.table([rows["doc_id"], rows["held_out"], *(pa.array(c, k) for c, k in zip(columns, kinds))],
+        shard = rows.to_pylist()[0]
+        tokens, sizes = _tokens(shard), np.array(shard["sizes"])
+        known = known.sort_by("range")
+        seen = np.concatenate([_unpacked(c, n, np.int64) for c, n in
+                               zip(known["counts"].to_pylist(), known["size"].to_pylist())])
+        word, pair = np.split(seen[np.unique(_keys(tokens), return_inverse=True)[1]], 2)
+        starts = np.cumsum(sizes) - sizes
+        model = np.log10(chances(pair, np.roll(word, 1), word, total, distinct))
+        base = np.log10((word + 1) / (total + distinct + 1))
+        return pa.table([pc.list_flatten(rows["doc_id"]), pc.list_flatten(rows["held_out"]), sizes,
+                         np.add.reduceat((word > 0).astype(np.int64), starts), np.full(len(sizes), total),
+                         np.add.reduceat(base, starts), np.add.reduceat(model, starts)],
                         ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    answers = words.select("shard", "word").join(counts, "word").select("shard", "word", "n")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return texts.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(
+    return shards.groupBy("shard").cogroup(counts.select("shard", "range", "size", "counts").groupBy("shard")).applyInArrow(
         score, f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                "base_score double, score double")

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -139,16 +140,41 @@ def test_text_scores(docs):
     assert all(r.score <= 0 and r.n_known <= r.n_tokens and r.n_tokens >= 1 for r in got)
     assert {r.n_tokens for r in got if r.doc_id in (0, 1, 2)} == {1}
     nothing = language_model.score_texts(docs.withColumn("held_out", F.lit(True))).collect()
-    assert all(r.n_known == r.train_tokens == 0 for r in nothing)
+    assert all(r.n_known == r.train_tokens == r.score == 0 for r in nothing)
 
 
 def test_probabilities_of_a_state_add_up_to_one():
-    counts = {b"a": 6, b"b": 3, b"": 3}
-    model = language_model.Automaton(counts, {b"a": {b"b": 3}}, 12, 3)
-    seen = model.at_root(np.array([6, 3, 3, 0])).tolist()
-    for state in (None, b"a"):
-        chances = [model.score([w], [p], state)[0] for w, p in zip([b"a", b"b", b"", b"new"], seen)]
-        assert np.isclose(sum(10 ** c for c in chances), 1)
+    """For the words a, b, the end and all others, at a state never seen and at a, which b follows 3 times and a twice."""
+    words = np.array([6, 3, 3, 0])
+    for before, pairs in (0, [0, 0, 0, 0]), (6, [2, 3, 1, 0]):
+        assert np.isclose(language_model.chances(np.array(pairs), np.array(before), words, 12, 3).sum(), 1)
+
+
+def test_text_scores_count_every_pair(spark, monkeypatch):
+    """Against counts in plain Python, with rare words and pairs, several shards and several ranges of keys."""
+    monkeypatch.setattr(language_model, "SHARD_CHARS", 300)
+    monkeypatch.setattr(language_model, "RANGE_TOKENS", 50)
+    texts = [" ".join(f"w{(i * k) % 97}" for k in range(1, 40)) for i in range(60)] + ["", None, "rare pair", "rare pair"]
+    rows = [(i, t, i % 7 == 2) for i, t in enumerate(texts)]
+    tokens = [[*(t or "").split(), ""] for t in texts]
+    words, pairs = Counter(), Counter()
+    for (_, _, held_out), own in zip(rows, tokens):
+        if not held_out:
+            words.update(own)
+            pairs.update(zip(["", *own], own))
+    total, prior = sum(words.values()), language_model.PRIOR
+
+    def chance(before, word):
+        root = (words[word] - .5 if words[word] else .5 * len(words)) / total
+        return (pairs[before, word] + prior * root) / (words[before] + prior)
+
+    got = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        own = tokens[r.doc_id]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(words[w] > 0 for w in own), total)
+        assert np.isclose(r.score, sum(np.log10(chance(*p)) for p in zip(["", *own], own)))
+        assert np.isclose(r.base_score, sum(np.log10((words[w] + 1) / (total + len(words) + 1)) for w in own))
 
 
 @pytest.mark.parametrize("job", [exact_dedup.equal_texts, simhash.near_groups, bpe.round_trip_digests,

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.columns import LOWER, UPPER, settled
+from ledgerlens.llm.columns import LOWER, UPPER, matches, row_key, settled
 
 WINDOW, GRAM = 10, 5
 REACH = WINDOW - GRAM
@@ -143,9 +143,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` (doc_id, text and other columns) that share no passage with the benchmark.
-
-    Of rows with one id, all go if one of them has a hit.
-    """
-    hit = benchmark_hits(docs, benchmark).filter(F.size("spans") > 0).select(F.col("doc_id").alias("hit_id"))
-    return docs.join(hit.distinct(), docs["doc_id"].eqNullSafe(F.col("hit_id")), "left_anti")
+    """The rows of ``docs`` (doc_id, text and other columns) that share no passage with the benchmark."""
+    key = row_key(docs["doc_id"], docs["text"])
+    hits = benchmark_hits(docs.select(key.alias("doc_id"), "text"), benchmark).filter(F.size("spans") > 0)
+    hits = hits.select(F.col("doc_id").alias("hit")).distinct()
+    return docs.join(hits, matches(key, hits["hit"]), "left_anti")

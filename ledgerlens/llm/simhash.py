@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.columns import settled
+from ledgerlens.llm.columns import matches, row_key, settled
 from ledgerlens.llm.components import roots
 from ledgerlens.llm.texts import word_blocks
 
@@ -121,8 +121,11 @@ def near_groups(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANC
 
 def drop_near_copies(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
     """One row of ``docs`` (doc_id, text and other columns) for each group of near duplicates."""
-    groups = settled(near_groups(docs, shingle, distance))
-    kept = groups.select(F.col("component_id").alias("kept_id")).distinct()
-    rows = docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
-    repeated = groups.groupBy("doc_id").count().filter("count > 1")
-    return rows if repeated.isEmpty() else rows.dropDuplicates(["doc_id"])
+    key = row_key(docs["doc_id"], docs["text"])
+    groups = settled(near_groups(docs.select(key.alias("doc_id"), "text"), shingle, distance))
+    kept = groups.select(F.col("component_id").alias("kept")).distinct()
+    rows = docs.join(kept, matches(key, kept["kept"]), "left_semi")
+    if groups.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        return rows
+    mark = "_key_" + "_".join(docs.columns)
+    return rows.withColumn(mark, row_key(F.col("doc_id"), F.col("text"))).dropDuplicates([mark]).drop(mark)

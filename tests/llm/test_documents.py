@@ -100,6 +100,17 @@ def test_contamination(spark, docs, monkeypatch, broadcast):
     assert not decontamination.contamination(small, bench.limit(0)).filter("contaminated").count()
 
 
+def test_rows_without_own_ids_are_told_apart(spark):
+    """Null and repeated ids: only near copies and the row with a benchmark passage go."""
+    words = ["red green blue", "north south east west", "salt pepper sugar flour", LONG, LONG]
+    rows = [(i, t) for i in (None, 7) for t in words]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.text for r in simhash.drop_near_copies(docs).collect()) == sorted(set(words))
+    bench = spark.createDataFrame([(1, LONG)], "item_id long, text string")
+    left = decontamination.drop_contaminated(docs, bench).collect()
+    assert sorted(map(str, left)) == sorted(str(r) for r in docs.collect() if r.text != LONG)
+
+
 def test_tokens_equal_the_library(docs):
     from tokenizers import Tokenizer
     library = Tokenizer.from_file(bpe.vocabulary_file())

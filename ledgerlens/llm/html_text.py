@@ -20,10 +20,8 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.columns import settled
 from ledgerlens.llm.url_filter import url_host
 
-#: An element is template if it is on this many different pages of its host, and on this share of them.
-MIN_PAGES, MIN_SHARE = 5, 0.2
-#: Hashes and characters of host names up to which every executor gets all templates; more are shuffled.
-BROADCAST_ITEMS = 1 << 20
+#: An element is template if it is on this many different pages of its host.
+MIN_PAGES = 5
 
 ARTICLE = {"article", "main"}
 PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "td", "th", "pre", "blockquote", "figcaption"}
@@ -124,28 +122,29 @@ class PageReader(HTMLParser):
         self.open[-1].digest.update(text.encode("utf-8", "replace"))
 
 
-def site_templates(pages: DataFrame) -> DataFrame:
-    """host and template, the hashes of elements on many of its pages; ``pages`` has host and html.
+def page_elements(pages: DataFrame) -> DataFrame:
+    """host, key, page (hash of its text) and elements of every row of ``pages`` (host, key, html)."""
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            readers = [PageReader(set()) for _ in range(len(batch))]
+            texts = [reader.read(html) for reader, html in zip(readers, batch["html"])]
+            yield pd.DataFrame({"host": batch["host"], "key": batch["key"],
+                                "page": [xxhash.xxh64(t).intdigest() - (1 << 63) for t in texts],
+                                "elements": [list(reader.hashes) for reader in readers]})
+
+    return pages.mapInPandas(read, "host string, key long, page long, elements array<long>")
+
 
-    Copies of one page count once. A host has at most 1 / MIN_SHARE times as many such elements as a page.
+def page_templates(found: DataFrame) -> DataFrame:
+    """host, key and template, the page's own elements that are on many pages of its host, from ``page_elements``.
+
+    Copies of one page count once.
     """
-    def elements(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for host, html in zip(batch["host"], batch["html"]):
-                reader = PageReader(set())
-                page = xxhash.xxh64(reader.read(html)).intdigest() - (1 << 63)
-                rows += [(host, page, element) for element in reader.hashes]
-                rows.append((host, page, None))
-            yield pd.DataFrame({"host": [r[0] for r in rows], "page": [r[1] for r in rows],
-                                "element": pd.array([r[2] for r in rows], "Int64")})
-
-    found = pages.mapInPandas(elements, "host string, page long, element long").distinct()
-    counts = settled(found.groupBy("host", "element").count())  # else pages would be parsed twice
-    total = counts.filter("element is null").select("host", F.col("count").alias("pages"))
-    many = counts.filter(F.col("element").isNotNull() & (F.col("count") >= MIN_PAGES)).join(total, "host")
-    return many.filter(F.col("count") >= MIN_SHARE * F.col("pages")).groupBy("host").agg(
-        F.collect_list("element").alias("template"))
+    elements = found.select("host", "key", "page", F.explode("elements").alias("element"))
+    many = elements.select("host", "page", "element").distinct().groupBy("host", "element").count().filter(
+        F.col("count") >= MIN_PAGES).select("host", "element")
+    return elements.select("host", "key", "element").join(many, ["host", "element"]).groupBy("host", "key").agg(
+        F.collect_set("element").alias("template"))
 
 
 def _main_text(html: Column, template: Column) -> Column:
@@ -165,9 +164,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     text, pages without a host share one template, and broken markup is read as far as it goes.
     """
     read = pages.select("page_id", "url", F.coalesce(url_host(F.col("url")), F.lit("")).alias("host"),
-                        F.coalesce("html", F.lit("")).alias("html"))
-    templates = settled(site_templates(read.select("host", "html")))
-    size = templates.agg(F.coalesce(F.sum(F.size("template") + F.octet_length("host")), F.lit(0))).first()[0]
-    known = read.join(F.broadcast(templates) if size <= BROADCAST_ITEMS else templates, "host", "left")
+                        F.coalesce("html", F.lit("")).alias("html")).withColumn("key", F.xxhash64("html"))
+    found = settled(page_elements(read.select("host", "key", "html")))  # else pages would be parsed twice
+    known = read.join(page_templates(found), ["host", "key"], "left")
     return known.select("page_id", "url", _main_text(F.col("html"), F.col("template")).alias("text")).select(
         "page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegression,
                                        RandomForestClassifier)
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
@@ -116,6 +116,13 @@ def fit_classifier(features: DataFrame, name: str, seed: int = 42):
     return chosen.fit(features)
 
 
+def scorable_records(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """Records with every feature that ``model`` reads, with the numbers as doubles; the answer may be missing."""
+    categorical = [c for stage in model.stages if isinstance(stage, StringIndexerModel) for c in stage.getInputCols()]
+    return (df.na.drop("any", subset=[*NUMERIC_FIELDS, *categorical])
+              .withColumns({c: F.col(c).cast("double") for c in NUMERIC_FIELDS}))
+
+
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Add ``probability`` of the positive answer and ``prediction`` (1.0 above 0.5)."""
     scored = model.transform(df)

@@ -43,9 +43,7 @@ def predict_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     data = sub.with_split(sub.complete_records(records), 0.3, 42)
     cats = sub.screened_categories(data)
     model = sub.fit(data.where("subset = 'train'"), "decision_tree", cats)
-    scorable = records.na.drop("any", subset=list(NUMERIC_FIELDS) + cats) \
-        .withColumns({c: F.col(c).cast("double") for c in NUMERIC_FIELDS})
-    return sub.score(model, scorable).select(KEY_FIELD, "probability", "prediction")
+    return sub.score(model, sub.scorable_records(model, records)).select(KEY_FIELD, "probability", "prediction")
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,13 +62,12 @@ def save_best_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel,
 
 
 def save_and_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best model saved with its preparation and loaded back; both score every record."""
+    """The best model saved with its preparation and loaded back; both score every record complete in its features."""
     model, path = save_best_model(spark, data_dir)
     loaded = PipelineModel.load(path)
-    records = sub.complete_records(bank_records(spark, data_dir))
-    before = sub.score(model, records).select(KEY_FIELD, F.col("prediction").alias("prediction_before"))
-    after = sub.score(loaded, records).select(KEY_FIELD, F.col("prediction").alias("prediction_after"))
-    return before.join(after, KEY_FIELD)
+    records = sub.scorable_records(model, bank_records(spark, data_dir))
+    before = sub.score(model, records).select(*records.columns, F.col("prediction").alias("prediction_before"))
+    return sub.score(loaded, before).select(KEY_FIELD, "prediction_before", F.col("prediction").alias("prediction_after"))
 
 
 def train_education_forest(spark: SparkSession, data_dir: str) -> DataFrame:

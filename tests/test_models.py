@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.models import education
 from ledgerlens.models import subscription as sub
 from ledgerlens.plans import models
+from ledgerlens.schema import CATEGORICAL_FIELDS, NUMERIC_FIELDS
 from ledgerlens.sources.tables import bank_records
 
 COUNTS = ("True Positive (TP)", "True Negative (TN)", "False Positive (FP)", "False Negative (FN)")
@@ -52,7 +53,8 @@ def test_compare_models_shares_test_rows(spark, sf_mid):
 
 def test_saved_model_predicts_the_same(spark, sf_mid):
     df = models.save_and_load_model(spark, sf_mid)
-    assert df.count() > 0
+    features = bank_records(spark, sf_mid).select("record_id", *NUMERIC_FIELDS, *CATEGORICAL_FIELDS)
+    assert df.count() == features.na.drop("any", subset=features.columns[1:]).count() > 0  # also without an answer
     assert df.where(F.col("prediction_before") != F.col("prediction_after")).count() == 0
 
 

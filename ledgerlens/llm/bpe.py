@@ -22,16 +22,22 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.workers import keep
+
 #: How the vocabulary's texts are cut into words, none of which a token crosses.
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Two white-space characters in a row.
 WIDE_GAP = re.compile(r"\s\s")
-#: Encoded words that a Python worker remembers; others are encoded anew each time.
-REMEMBERED_WORDS = 400_000
+#: Memory that the encoded words which a Python worker remembers may take, about; others are encoded anew each time.
+REMEMBERED_BYTES = 48 << 20
 #: Longer words, such as whole sentences without spaces, aren't remembered.
 REMEMBERED_CHARS = 64
+#: What an entry of a dictionary takes besides its characters and token ids.
+ENTRY_BYTES = 180
+#: Pairs of neighbours whose compatibility is remembered.
+REMEMBERED_PAIRS = 1 << 18
 NEVER = 1 << 60
 
 
@@ -42,39 +48,58 @@ def _byte_letters() -> list[str]:
     return [chr(b if b in printable else next(spare)) for b in range(256)]
 
 
+def _token_texts(content: dict) -> list[bytes]:
+    """The bytes of each token of a parsed vocabulary file, by token id; none for unused ids."""
+    byte_of = {letter: b for b, letter in enumerate(_byte_letters())}
+    texts = {i: bytes(byte_of[c] for c in token) for token, i in content["model"]["vocab"].items()}
+    texts |= {t["id"]: t["content"].encode() for t in content.get("added_tokens", [])}
+    return [texts.get(i, b"") for i in range(max(texts) + 1)]
+
+
+class OffsetTable:
+    """Decodes token ids: the bytes of all tokens in a row, and where each token's begin."""
+
+    def __init__(self, vocabulary: str) -> None:
+        texts = _token_texts(json.loads(vocabulary))
+        self.letters = np.frombuffer(b"".join(texts), np.uint8)
+        self.lengths = np.array(list(map(len, texts)), np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def decode(self, packed: bytes) -> str:
+        ids = np.frombuffer(packed, "<u4")
+        sizes = self.lengths[ids]
+        ends = np.cumsum(sizes)
+        places = np.repeat(self.starts[ids] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+        return self.letters[places].tobytes().decode("utf-8", "replace")
+
+
 class BytePairCoder(dict):
-    """A vocabulary's encoder and decoder; as a dict, it maps text between two spaces to its packed token ids."""
+    """A vocabulary's encoder; as a dict, it maps text between two spaces to its packed token ids."""
 
     def __init__(self, vocabulary: str) -> None:
         super().__init__()
-        self.words: dict[str, bytes] = {}
+        self.free = REMEMBERED_BYTES
         content = json.loads(vocabulary)
-        byte_of = {letter: b for b, letter in enumerate(_byte_letters())}
         ids = content["model"]["vocab"]
-        texts = {i: bytes(byte_of[c] for c in token) for token, i in ids.items()}
+        texts = _token_texts(content)
         self.special = {t["content"]: t["id"] for t in content.get("added_tokens", [])}
-        texts |= {i: token.encode() for token, i in self.special.items()}
-        self.texts = [texts.get(i, b"") for i in range(max(texts) + 1)]
-        self.size = [len(t) for t in self.texts]
+        self.size = list(map(len, texts))
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
-        self.rank: dict[tuple[int, int], int] = {}
-        parts: dict[int, tuple[int, int]] = {}
+        #: The rank of the merge of two tokens, by both ids in one number.
+        self.rank: dict[int, int] = {}
+        #: For each token its left and right part, and the rank of the merge that made it.
+        self.parts = [[-1] * len(texts), [-1] * len(texts)]
+        self.made = [NEVER] * len(texts)
         for n, merge in enumerate(content["model"]["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
-            pair = ids[left], ids[right]
-            self.rank[pair] = n
-            parts[ids[left + right]] = pair
-        #: For each token the tokens at its right and left edge as it grows, with the rank at which each is absorbed.
-        self.edges: list[list[list[tuple[int, int]]]] = [[[(i, NEVER)] for i in range(len(self.texts))] for _ in (0, 1)]
-        for i, pair in sorted(parts.items(), key=lambda x: self.rank[x[1]]):
-            for side, part in enumerate(reversed(pair)):
-                grown = self.edges[side][part]
-                self.edges[side][i] = [(i, NEVER), (part, self.rank[pair]), *grown[1:]]
-        self.compatible = lru_cache(1 << 20)(lambda left, right: self._first_merge(left, right) is None)
-
-        whole = [i for i in ids.values() if i not in parts or self._first_merge(*parts[i]) == self.rank[parts[i]]]
-        self.whole = {self.texts[i]: i for i in whole}
+            whole = ids[left + right]
+            self.rank[ids[left] << 32 | ids[right]] = self.made[whole] = n
+            self.parts[0][whole], self.parts[1][whole] = ids[left], ids[right]
+        self.compatible = lru_cache(REMEMBERED_PAIRS)(lambda left, right: self._first_merge(left, right) is None)
+
+        self.whole = {texts[i]: i for i in ids.values()
+                      if self.made[i] == NEVER or self._first_merge(self.parts[0][i], self.parts[1][i]) == self.made[i]}
         self.tokens = ahocorasick.Automaton()
         for text, i in self.whole.items():
             self.tokens.add_word(text.decode("latin-1"), i)
@@ -82,14 +107,19 @@ class BytePairCoder(dict):
                         for t, i in self.whole.items()}
         self.tokens.make_automaton()
 
-        self.letters = np.frombuffer(b"".join(self.texts), np.uint8)
-        self.lengths = np.array(self.size, np.int64)
-        self.starts = np.cumsum(self.lengths) - self.lengths
+    def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
+        """The tokens at one side of a token as it grows, largest first, with the rank at which each is absorbed."""
+        found, absorbed = [], NEVER
+        while token >= 0:
+            found.append((token, absorbed))
+            token, absorbed = self.parts[side][token], self.made[token]
+        return found
 
     def _first_merge(self, left: int, right: int) -> int | None:
         """The rank of the first merge across the border of two neighbours, if there is one."""
-        found = [m for a, a_ends in self.edges[0][left] for b, b_ends in self.edges[1][right]
-                 if (m := self.rank.get((a, b))) is not None and m < a_ends and m <= b_ends]
+        rank, right_edge = self.rank, self._edge(right, 0)
+        found = [m for a, a_ends in self._edge(left, 1) for b, b_ends in right_edge
+                 if (m := rank.get(a << 32 | b)) is not None and m < a_ends and m <= b_ends]
         return min(found, default=None)
 
     def word_tokens(self, word: bytes) -> list[int]:
@@ -120,18 +150,17 @@ class BytePairCoder(dict):
 
     def __missing__(self, text: str) -> bytes:
         packed = self._encode_plain(" " + text)
-        if len(self) < REMEMBERED_WORDS and len(text) <= REMEMBERED_CHARS:
+        if self.free > 0 and len(text) <= REMEMBERED_CHARS:
+            self.free -= ENTRY_BYTES + len(text) + len(packed)
             self[text] = packed
         return packed
 
     def _encode_plain(self, text: str) -> bytes:
         packed = []
         for word in WORDS.findall(text):
-            if (ids := self.words.get(word)) is None:
+            if word[0] != " " or (ids := self.get(word[1:])) is None:
                 tokens = self.word_tokens(word.encode())
                 ids = struct.pack(f"<{len(tokens)}I", *tokens)
-                if len(self.words) < REMEMBERED_WORDS and len(word) <= REMEMBERED_CHARS:
-                    self.words[word] = ids
             packed.append(ids)
         return b"".join(packed)
 
@@ -146,18 +175,6 @@ class BytePairCoder(dict):
         first, *rest = text.split(" ")
         return self._encode_plain(first) + b"".join(map(self.__getitem__, rest))
 
-    def decode(self, packed: bytes) -> str:
-        ids = np.frombuffer(packed, "<u4")
-        sizes = self.lengths[ids]
-        ends = np.cumsum(sizes)
-        places = np.repeat(self.starts[ids] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
-        return self.letters[places].tobytes().decode("utf-8", "replace")
-
-
-@lru_cache(2)
-def coder(vocabulary: str) -> BytePairCoder:
-    return BytePairCoder(vocabulary)
-
 
 def vocabulary_file(folder: str | None = None) -> str:
     """The default vocabulary in ``folder``, or else in the folder that TOKENIZER_DIR names."""
@@ -169,7 +186,9 @@ class Tokenizer:
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         with open(path or vocabulary_file(), encoding="utf-8") as f:
-            self.vocabulary = spark.sparkContext.broadcast(f.read())
+            vocabulary = f.read()
+        self.vocabulary = spark.sparkContext.broadcast(vocabulary)
+        self.offsets = spark.sparkContext.broadcast(OffsetTable(vocabulary))
 
     def encode(self, text: Column) -> Column:
         """Packed token ids (little-endian unsigned 32-bit); null counts as the empty text."""
@@ -177,18 +196,18 @@ class Tokenizer:
 
         @F.pandas_udf("binary")
         def packed(texts: pd.Series) -> pd.Series:
-            encode = coder(shared.value).encode
+            encode = keep(BytePairCoder, shared).encode
             return pd.Series([encode(t) for t in texts], dtype=object)
 
         return packed(F.coalesce(text, F.lit("")))
 
     def decode(self, tokens: Column) -> Column:
         """The text of packed token ids; bytes that are no UTF-8 become replacement characters."""
-        shared = self.vocabulary
+        shared = self.offsets
 
         @F.pandas_udf("string")
         def text(packed: pd.Series) -> pd.Series:
-            decode = coder(shared.value).decode
+            decode = shared.value.decode
             return pd.Series([decode(t) for t in packed], dtype=object)
 
         return text(F.coalesce(tokens, F.lit(b"")))
@@ -203,7 +222,10 @@ def encode_texts(docs: DataFrame, path: str | None = None, id_column: str = "doc
 
 
 def round_trip_digests(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """Encode and decode every text: doc_id, n_tokens, ids_sha256, decoded_sha256."""
+    """Encode and decode every text: doc_id, n_tokens, ids_sha256, decoded_sha256.
+
+    Repeated rows each get a row; an empty table gives none.
+    """
     text = Tokenizer(docs.sparkSession, path).decode(F.col("tokens"))
     return encode_texts(docs, path).select("doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"),
                                            F.sha2(text, 256).alias("decoded_sha256"))

@@ -22,6 +22,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.workers import keep
+
 UNKNOWN = "und"
 #: Labelled texts per language that the probabilities are estimated from, about; all if there are fewer.
 FIT_TEXTS = 2000
@@ -34,7 +36,7 @@ PART = 30
 #: Characters of text that are split into words at a time.
 PIECE_CHARS = 1 << 20
 #: Word scores that a Python worker remembers between batches.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 WORD = re.compile(r"[^\W\d_]+")
 LETTER = regex.compile(r"\p{L}")
 
@@ -161,18 +163,6 @@ def _word_blocks(texts: Iterable[str | None]) -> Iterator[list[tuple[int, list[s
     yield block
 
 
-_scores: dict[int, WordScores] = {}
-
-
-def _word_scores(model: Broadcast) -> WordScores:
-    """One table per Python worker and model."""
-    key = id(model.value)
-    if key not in _scores:
-        _scores.clear()
-        _scores[key] = WordScores(model.value)
-    return _scores[key]
-
-
 def identify(text: Column, model: Broadcast) -> Column:
     """lang and score of a text: the likeliest learned language and its share of the total likelihood.
 
@@ -181,7 +171,7 @@ def identify(text: Column, model: Broadcast) -> Column:
     """
     @F.pandas_udf("lang string, score double")
     def predicted(texts: pd.Series) -> pd.DataFrame:
-        scores = _word_scores(model)
+        scores = keep(WordScores, model)
         languages = scores.model.languages
         totals: dict[int, np.ndarray] = {}
         for block in _word_blocks(texts) if languages else ():

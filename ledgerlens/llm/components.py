@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,3 +29,16 @@ def roots(links: DataFrame) -> DataFrame:
         smaller = larger.join(least, "node").filter("root != least").select(F.col("root").alias("node"), "least")
         links = settled(smaller.unionAll(least).toDF("node", "root").distinct())
     return links
+
+
+def merge(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Join the groups of linked places ``a`` and ``b``; ``group`` holds for each place the first place of its group."""
+    while True:
+        one, two = group[a], group[b]
+        if (same := one == two).all():
+            return group
+        a, b = a[~same], b[~same]
+        one, two = one[~same], two[~same]
+        np.minimum.at(group, np.maximum(one, two), np.minimum(one, two))
+        while ((first := group[group]) != group).any():
+            group = first

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import bpe, decontamination, exact_dedup, html_text, language_id, language_model, license_scan, simhash, url_filter
+from ledgerlens.llm import (
+    bpe, decontamination, exact_dedup, html_text, language_id, language_model, lexical_search, license_scan, resampling, simhash,
+    url_filter, vector_dedup)
 from ledgerlens.sources.tables import read_table
 
 #: Host, start of the path, verdict.
@@ -61,3 +63,18 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the license notices found in it."""
     return license_scan.scan(read_table(spark, data_dir, "documents"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its number of near duplicates and the group it belongs to."""
+    return vector_dedup.near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its likeness to the benchmark texts, and its rank if it is drawn."""
+    return resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def benchmark_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item the fifty documents that share most of its words."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 #: Bytes of a text that are split into words at a time.
 PIECE = 1 << 22
+TERM, GAP = re.compile(rb"[0-9a-z\x80-\xff]+"), re.compile(rb"[^0-9a-z\x80-\xff]")
 
 
 def word_blocks(text: str | None, overlap: int = 0) -> Iterator[list[bytes]]:
@@ -25,3 +27,13 @@ def word_blocks(text: str | None, overlap: int = 0) -> Iterator[list[bytes]]:
             words = before + words
             yield words
             before = words[-overlap:] if overlap else []
+
+
+def terms(text: str | None) -> Iterator[list[bytes]]:
+    """Runs of digits, letters (A-Z lower-cased) and all non-ASCII characters, some MB of text at a time."""
+    content, start = (text or "").encode().lower(), 0
+    while start < len(content):
+        gap = GAP.search(content, start + PIECE)
+        end = gap.start() if gap else len(content)
+        yield TERM.findall(content, start, end)
+        start = end

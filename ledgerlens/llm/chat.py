@@ -38,11 +38,23 @@ def text_parts(text: Column) -> Column:
                             F.lit(None).cast("string").alias("ref"), F.lit(0).cast("bigint").alias("units")))
 
 
-def _part_text(part: Column) -> Column:
-    """A text part escaped; any other part as the placeholder of its type."""
-    kind = F.coalesce(part["type"], F.lit("text"))
-    return F.when(kind == "text", escape(F.coalesce(part["text"], F.lit("")))).otherwise(
-        F.concat(F.lit("<|"), F.regexp_replace(kind, r"[^a-z]", "_"), F.lit("|>")))
+def _turn_text(parts: Column) -> Column:
+    """All text parts, escaped together, with a placeholder for each other part.
+
+    Two parts can't make up a control string between them. Until the texts are escaped, placeholders begin with a
+    character that is coded where the texts themselves hold it.
+    """
+    mark, kinds = "\0", [*TOKENS_PER_UNIT, "other"]
+
+    def coded(part: Column) -> Column:
+        kind = F.coalesce(part["type"], F.lit("text"))
+        return F.when(kind == "text", F.replace(F.coalesce(part["text"], F.lit("")), F.lit(mark), F.lit(mark + "text;"))).otherwise(
+            F.concat(F.lit(mark), F.when(kind.isin(kinds), kind).otherwise("other"), F.lit(";")))
+
+    text = escape(F.array_join(F.transform(parts, coded), ""))
+    for kind in kinds:
+        text = F.replace(text, F.lit(f"{mark}{kind};"), F.lit(f"<|{kind}|>"))
+    return F.replace(text, F.lit(mark + "text;"), F.lit(mark))
 
 
 def _attachments(parts: Column) -> Column:
@@ -61,12 +73,12 @@ def format_chat(messages: DataFrame, loss_roles: tuple[str, ...] = ("assistant",
     are ignored. ``segments`` are the pieces of ``formatted`` in order; ``loss`` is true for the
     texts that the model learns to write. Turns are ordered by turn, then role and text; repeated
     rows are repeated turns. A null role, text or list of parts counts as empty, a part without a
-    type as text. Rows without a conv_id form one conversation. Unknown kinds of part get a
-    placeholder of zero tokens.
+    type as text. Rows without a conv_id form one conversation. Unknown kinds of part share one
+    placeholder, of zero tokens.
     """
     parts = F.filter(F.coalesce("parts", F.array()), lambda p: p.isNotNull())
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"),
-                    F.array_join(F.transform(parts, _part_text), "").alias("text"),
+                    _turn_text(parts).alias("text"),
                     _attachments(parts).alias("attachments"))
     chats = messages.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 

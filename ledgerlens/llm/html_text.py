@@ -37,13 +37,17 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 ASIDE = set("""ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary
 consent contentinfo cookie cookies dialog disqus footer form header masthead menu modal nav navbar navigation newsletter
 notice popup promo related search share sharing sidebar social sponsor sponsored subscribe widget""".split())
+#: What may follow such a word in a name of two parts or more, as in ``ad-slot``; ``related-work`` is article text.
+BOXES = set("""area bar block body bottom box btn button container content desktop form group heading icon inner item items left
+link links list main menu mobile module overlay panel right row section slot text title top unit widget wrap wrapper""".split())
 LAYOUT = {"with", "has", "no", "without"}
 
 
 def _is_aside(attributes: dict[str, str | None]) -> bool:
     names = " ".join(attributes.get(k) or "" for k in ("class", "id", "role")).lower().split()
     parts = [re.split(r"[-_]+", name.strip("-_")) for name in names]
-    return "hidden" in attributes or any(p[0] not in LAYOUT and (p[0] in ASIDE or p[-1] in ASIDE) for p in parts)
+    return "hidden" in attributes or any(
+        p[0] not in LAYOUT and (p[-1] in ASIDE or (p[0] in ASIDE and (p[-1] in BOXES or p[-1].isdigit()))) for p in parts)
 
 
 class _Element:
@@ -96,7 +100,7 @@ class PageReader(HTMLParser):
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag in EMPTY:
-            self.line.append(" ")
+            self.line.append("" if tag == "wbr" else " ")
             return
         inside = self.open[-1].in_article
         dropped = tag not in ("html", "body") and (
@@ -117,6 +121,11 @@ class PageReader(HTMLParser):
                 self._end_last()
             self._end_last()
 
+    def parse_comment(self, start: int, report: bool = True) -> int:
+        """A comment without an end goes on to the end of the page, which is fed as a whole."""
+        end = super().parse_comment(start, report)
+        return end if end >= 0 else len(self.rawdata)
+
     def handle_data(self, text: str) -> None:
         self.line.append(text)
         self.open[-1].digest.update(text.encode("utf-8", "replace"))

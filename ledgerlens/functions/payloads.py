@@ -20,15 +20,15 @@ def valid_utf8(col: Column | str) -> Column:
     return F.try_validate_utf8(_c(col).cast("string"))
 
 
-# From the end of the last match: anything but numbers, strings as a whole, then one JSON number.
-_BARE_NUMBER = (r'(?s)\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)'
+_STRING, _COLON = r'"(?:[^"\\]++|\\.)*+"', r"\s*+:\s*+"
+# From the end of the last match: everything up to a name that has a bare JSON number, that name, the number.
+_BARE_NUMBER = (rf'(?s)\G((?:[^"]++|{_STRING}(?!{_COLON}-?[0-9]))*+{_STRING}{_COLON})'
                 r"(-?(?:0|[1-9][0-9]*)(?:[.][0-9]+)?(?:[eE][+-]?[0-9]+)?)(?![0-9.eE+\-\w])")
 
 
 def quote_numbers(json: Column) -> Column:
-    """Bare numbers of a flat JSON object as strings, so that parsing leaves their digits as they are."""
-    flat = ~F.contains(json, F.lit("[")) & (F.length(json) - F.length(F.replace(json, F.lit("{"), F.lit(""))) == 1)
-    return F.when(flat, F.regexp_replace(json, _BARE_NUMBER, r'$1"$2"')).otherwise(json)
+    """Bare numbers that follow a name as strings, so that parsing leaves their digits as they are."""
+    return F.regexp_replace(json, _BARE_NUMBER, r'$1"$2"')
 
 
 def encode_string_object(values: dict[str, Column]) -> Column:

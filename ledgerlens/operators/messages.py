@@ -33,8 +33,8 @@ def payload_struct(value: str | Column, fields: Sequence[str]) -> Column:
     """The payload's top-level ``fields`` as text, from one parse of the binary value.
 
     A string field gives its content, a bare number its digits as written, a nested value its JSON
-    text (in payloads with nested values, numbers are in canonical form). NULL, invalid UTF-8, a
-    repeated key and anything but exactly one JSON object give NULL.
+    text, in which numbers that follow a name are strings. NULL, invalid UTF-8, a repeated key and
+    anything but exactly one JSON object give NULL.
     """
     spec = ", ".join(f"`{f}`: string" for f in fields)
 

@@ -44,7 +44,7 @@ def reject_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected.select("file_name", "line_no", "field_count", "line")
 
 
-def _lenient_sql(x: str) -> str:
+def lenient_sql(x: str) -> str:
     t = rf"regexp_replace({x}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
     return (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') "
             f"THEN TRY_CAST(regexp_extract({t}, '^([+-]?)', 1) || "
@@ -53,7 +53,7 @@ def _lenient_sql(x: str) -> str:
 
 LOAD_BANK_LINES_TYPED_SQL = (
     f"WITH {_FIELDS_SQL} SELECT file_name, line_no, "
-    + ", ".join((_lenient_sql(f"NULLIF(fields[{i + 1}], '')") if n in NUMERIC_FIELDS
+    + ", ".join((lenient_sql(f"NULLIF(fields[{i + 1}], '')") if n in NUMERIC_FIELDS
                  else f"NULLIF(fields[{i + 1}], '')") + f' AS "{n}"'
                 for i, n in enumerate(RECORD_FIELDS))
     + " FROM fl WHERE len(fields) = 17")
@@ -152,12 +152,12 @@ _OBJECT_SQL = ("CASE WHEN json_type(CASE WHEN json_valid(decode(value)) THEN dec
                "THEN decode(value) END")
 
 
-def _json_field_sql(f: str) -> str:
+def json_field_sql(f: str) -> str:
     return f"json_extract_string({_OBJECT_SQL}, '$.\"{f}\"')"
 
 
 PARSE_MESSAGE_FIELDS_SQL = f"""
-SELECT partition, "offset", decode(key) AS key, {_json_field_sql('age')} AS age, {_json_field_sql('balance')} AS balance
+SELECT partition, "offset", decode(key) AS key, {json_field_sql('age')} AS age, {json_field_sql('balance')} AS balance
 FROM topic_messages WHERE topic = 'newtopic'
 """
 
@@ -173,8 +173,8 @@ def parse_message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LENIENT_INT_VALUES_SQL = f"""
-SELECT text, {_lenient_sql('text')} AS value
-FROM (SELECT DISTINCT {_json_field_sql('balance')} AS text FROM topic_messages WHERE topic = 'newtopic')
+SELECT text, {lenient_sql('text')} AS value
+FROM (SELECT DISTINCT {json_field_sql('balance')} AS text FROM topic_messages WHERE topic = 'newtopic')
 WHERE text IS NOT NULL
 """
 
@@ -193,7 +193,7 @@ def _double_sql(x: str) -> str:
 
 
 CAST_NUMERIC_FIELDS_SQL = ("SELECT partition, \"offset\", "
-                           + ", ".join(f"{_double_sql(_json_field_sql(f))} AS {f}" for f in NUMERIC_FIELDS)
+                           + ", ".join(f"{_double_sql(json_field_sql(f))} AS {f}" for f in NUMERIC_FIELDS)
                            + " FROM topic_messages WHERE topic = 'newtopic'")
 
 
@@ -203,9 +203,9 @@ def cast_numeric_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select("partition", "offset", *[decimal_double(f).alias(f) for f in NUMERIC_FIELDS])
 
 
-def _valid_sql() -> str:
-    missing = " OR ".join(f"{_json_field_sql(f)} IS NULL" for f in RECORD_FIELDS)
-    bad = " OR ".join(f"{_lenient_sql(_json_field_sql(f))} IS NULL" for f in NUMERIC_FIELDS)
+def payload_problem_sql() -> str:
+    missing = " OR ".join(f"{json_field_sql(f)} IS NULL" for f in RECORD_FIELDS)
+    bad = " OR ".join(f"{lenient_sql(json_field_sql(f))} IS NULL" for f in NUMERIC_FIELDS)
     return (f"CASE WHEN value IS NULL THEN 'tombstone' "
             f"WHEN {_OBJECT_SQL} IS NULL THEN 'malformed' "
             f"WHEN {missing} THEN 'missing_field' WHEN {bad} THEN 'bad_number' END")
@@ -213,16 +213,19 @@ def _valid_sql() -> str:
 
 VALIDATE_MESSAGE_PAYLOADS_SQL = f"""
 SELECT partition, "offset", reason IS NULL AS valid, reason
-FROM (SELECT partition, "offset", {_valid_sql()} AS reason FROM topic_messages WHERE topic = 'newtopic')
+FROM (SELECT partition, "offset", {payload_problem_sql()} AS reason FROM topic_messages WHERE topic = 'newtopic')
 """
 
 
+def record_columns_sql() -> str:
+    return ", ".join((lenient_sql(json_field_sql(f)) if f in NUMERIC_FIELDS else json_field_sql(f)) + f' AS "{f}"'
+                     for f in RECORD_FIELDS)
+
+
 # Valid newtopic messages as typed records, each (partition, offset) once.
 MESSAGE_RECORDS_SQL = (
-    "SELECT DISTINCT partition, \"offset\", \"timestamp\", "
-    + ", ".join((_lenient_sql(_json_field_sql(f)) if f in NUMERIC_FIELDS else _json_field_sql(f))
-                + f' AS "{f}"' for f in RECORD_FIELDS)
-    + f" FROM topic_messages WHERE topic = 'newtopic' AND ({_valid_sql()}) IS NULL")
+    f"SELECT DISTINCT partition, \"offset\", \"timestamp\", {record_columns_sql()}"
+    f" FROM topic_messages WHERE topic = 'newtopic' AND ({payload_problem_sql()}) IS NULL")
 
 
 def validate_payloads(df: DataFrame) -> DataFrame:

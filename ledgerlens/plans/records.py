@@ -9,12 +9,13 @@ on DuckDB to check the Spark jobs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..functions.payloads import encode_string_object
 from ..operators import clean, features, metrics, profile, rules, splits
 from ..schema import CATEGORICAL_FIELDS, KEY_FIELD, NUMERIC_FIELDS, RECORD_FIELDS, STRING_FIELDS
 from ..session import scratch_path
+from ..sources import files
 from ..sources.tables import bank_records
 
 ALL_COLUMNS = (KEY_FIELD,) + RECORD_FIELDS
@@ -580,3 +581,60 @@ def education_baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame
     return scored.agg(F.count(F.lit(1)).alias("test_rows"),
                       F.count_if(F.col("education") == F.col("predicted")).alias("correct")) \
                  .withColumn("accuracy", F.try_divide(F.col("correct").cast("double"), F.col("test_rows")))
+
+
+# ---------------------------------------------------------------- exchange and training tables
+
+EXCHANGE_RECORDS_CSV_SQL = f"SELECT {', '.join(map(_q, ALL_COLUMNS))} FROM bank_records"
+
+
+def exchange_records_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All records exported as semicolon-separated files and loaded back from them, every value as it was."""
+    folder = scratch_path(spark, "exchanged_records")
+    records = bank_records(spark, data_dir).select(*ALL_COLUMNS)
+    files.write_csv(records, folder)
+    return files.load_csv(spark, folder, records.schema)
+
+
+_INDICATED = [f for f in STRING_FIELDS if f != "education"]
+
+EDUCATION_TRAINING_TABLE_SQL = f"""
+WITH r AS (SELECT * FROM bank_records WHERE education IS NOT NULL),
+""" + ",\n".join(f"""m_{c} AS (SELECT (SELECT {_q(c)} FROM r WHERE {_q(c)} IS NOT NULL GROUP BY {_q(c)} ORDER BY count(*) DESC, {_q(c)} LIMIT 1) AS fill,
+  (SELECT min({_q(c)}) FROM r) AS base)""" for c in _INDICATED) + f"""
+SELECT record_id, [{', '.join(f'COALESCE({c}::DOUBLE, (SELECT avg({c}) FROM r))' for c in NUMERIC_FIELDS)}] AS numbers,
+  list_filter([{', '.join(f"CASE WHEN COALESCE({_q(c)}, m_{c}.fill) <> m_{c}.base THEN '{c}_' || COALESCE({_q(c)}, m_{c}.fill) END" for c in _INDICATED)}],
+              lambda x: x IS NOT NULL) AS indicators,
+  CAST(dense_rank() OVER (ORDER BY education) - 1 AS INTEGER) AS target
+FROM r, {', '.join(f'm_{c}' for c in _INDICATED)}
+"""
+
+
+def education_table(records: DataFrame) -> DataFrame:
+    """record_id, numbers, indicators and target of all records with an education.
+
+    Missing numbers are filled with the mean, missing texts with the most frequent one. ``indicators`` names the
+    categories that are 1 in the record's one-hot coding, in which each column's first text in sorted order has none;
+    ``target`` is the code of the education. A missing column stops the job with a message.
+    """
+    known = records.where(F.col("education").isNotNull()) if "education" in records.columns else records
+    if missing := [c for c in ALL_COLUMNS if c not in records.columns]:
+        raise ValueError(f"missing columns: {missing}")
+    candidates, _ = clean.select_target(known.select(*ALL_COLUMNS), "education", drop=[KEY_FIELD])
+    numbers, texts = (clean.select_by_type(candidates, kind).columns for kind in ("numeric", "string"))
+    fills = clean.fit_fills(known, modes=texts, means=numbers)
+    first = known.agg(*[F.min(F.col(c)).alias(c) for c in texts]).first()
+    coded = features.alphabetical_codes(known, "education", "target")
+
+    def indicator(c: str) -> Column:
+        text = F.coalesce(F.col(c), F.lit(fills[c]).cast("string"))
+        return F.when(text != F.lit(first[c]).cast("string"), F.concat(F.lit(f"{c}_"), text))
+
+    return coded.select(
+        KEY_FIELD, F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(fills[c]).cast("double")) for c in numbers]).alias("numbers"),
+        F.array_compact(F.array(*map(indicator, texts))).alias("indicators"), F.col("target").cast("int").alias("target"))
+
+
+def education_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table of the education classifiers."""
+    return education_table(bank_records(spark, data_dir))

@@ -6,6 +6,7 @@ tables; the test suite runs them on DuckDB against the Spark jobs.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import features, tensors as T
@@ -104,6 +105,28 @@ def save_weights(spark: SparkSession, weights, path: str) -> None:
     spark.createDataFrame(rows, "layer string, values array<double>").coalesce(1).write.parquet(path)
 
 
+def load_weights(spark: SparkSession, path: str):
+    """The weights that ``save_weights`` wrote, for use without fitting again."""
+    from ..models import autoencoder as ae
+
+    layers = {r["layer"]: np.array(r["values"]) for r in spark.read.parquet(path).collect()}
+    code, width = len(layers["b1"]), len(layers["b2"])
+    return ae.Weights(layers["w1"].reshape(width, code), layers["b1"], layers["w2"].reshape(code, width), layers["b2"])
+
+
+def score_with_saved_autoencoder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconstruction loss of every test vector, from the fitted network and from the one loaded from its saved files."""
+    from ..models import autoencoder as ae
+
+    vectors, path = valid_vectors(spark, data_dir), scratch_path(spark, "saved_autoencoder")
+    weights, _ = ae.fit(vectors)
+    save_weights(spark, weights, path)
+    test = vectors.where(F.col("subset") == "test")
+    before, after = (ae.apply(test, w).select("vec_id", F.col("loss").alias(name))
+                     for w, name in ((weights, "loss_before"), (load_weights(spark, path), "loss_after")))
+    return before.join(after, "vec_id")
+
+
 def encode_decode_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid vector encoded to 32 values and decoded back to 784 by the fitted autoencoder."""
     from ..models import autoencoder as ae

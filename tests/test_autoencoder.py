@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from ledgerlens.models import autoencoder as ae
+from ledgerlens.plans import tensors
 
 
 def _vectors(spark, n=60, width=16, seed=3):
@@ -36,3 +37,18 @@ def test_apply_matches_numpy(spark):
         y = ae.decode(ae.encode(x, w), w)
         assert np.allclose(out[r.vec_id].reconstruction, y[0])
         assert np.isclose(out[r.vec_id].loss, ae.row_losses(x, y)[0])
+
+
+def test_saved_network_scores_the_same(spark, tmp_path):
+    df, weights = _vectors(spark, n=20), ae.init_weights(16, 4, seed=2)
+    tensors.save_weights(spark, weights, str(tmp_path / "weights"))
+    loaded = tensors.load_weights(spark, str(tmp_path / "weights"))
+    assert np.array_equal(loaded.flat(), weights.flat()) and loaded.w1.shape == weights.w1.shape
+    before, after = ({r.vec_id: r.loss for r in ae.apply(df, w, width=16, code=4).collect()} for w in (weights, loaded))
+    assert before == after
+
+
+def test_score_with_saved_autoencoder(spark, sf_small):
+    got = tensors.score_with_saved_autoencoder(spark, sf_small).collect()
+    assert len(got) == tensors.valid_vectors(spark, sf_small).where("subset = 'test'").count() > 0
+    assert all(r.loss_before > 0 and np.isclose(r.loss_before, r.loss_after, rtol=1e-5) for r in got)

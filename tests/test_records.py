@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.plans import records
 
@@ -10,6 +11,8 @@ from .conftest import assert_same, duck
 
 WITH_SQL = [
     ("anomalous_balances", records.ANOMALOUS_BALANCES_SQL),
+    ("exchange_records_csv", records.EXCHANGE_RECORDS_CSV_SQL),
+    ("education_training_table", records.EDUCATION_TRAINING_TABLE_SQL),
     ("flag_anomalies", records.FLAG_ANOMALIES_SQL),
     ("anomaly_share_by_job", records.ANOMALY_SHARE_BY_JOB_SQL),
     ("null_counts", records.NULL_COUNTS_SQL),
@@ -86,3 +89,15 @@ def test_one_hot_encode_brute_force(spark, odd_dir):
         assert set(r.indicators) == {f"education_{v}" for v in vocab[1:]}
         for v in vocab[1:]:
             assert r.indicators[f"education_{v}"] == int(edu[r.record_id] == v)
+
+
+def test_education_table_of_empty_columns(spark, sf_small):
+    """A column without any value, and one that is missing."""
+    table = records.bank_records(spark, sf_small)
+    bare = table.withColumn("age", F.lit(None).cast("int")).withColumn("job", F.lit(None).cast("string"))
+    got = records.education_table(bare).collect()
+    assert got and all(r.numbers[0] is None and None not in r.numbers[1:] for r in got)
+    assert not any(i.startswith("job_") for r in got for i in r.indicators)
+    for missing in ("job", "education"):
+        with pytest.raises(ValueError, match=missing):
+            records.education_table(table.drop(missing))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.plans import messages, streams
 from ledgerlens.schema import ENVELOPE_SCHEMA
-from ledgerlens.sources.topics import read_dump_stream
+from ledgerlens.sources.topics import FileTransport, read_dump_stream
 from ledgerlens.streaming import jobs
 
 from .conftest import assert_same, duck, rows_of_spark
@@ -22,6 +22,8 @@ WITH_SQL = [
     ("stream_typed_preview", streams.STREAM_TYPED_PREVIEW_SQL),
     ("archive_topic_text", streams.ARCHIVE_TOPIC_TEXT_SQL),
     ("route_results_by_topic", streams.ROUTE_RESULTS_BY_TOPIC_SQL),
+    ("hourly_anomaly_monitor", streams.HOURLY_ANOMALY_MONITOR_SQL),
+    ("current_account_records", streams.CURRENT_ACCOUNT_RECORDS_SQL),
 ]
 
 
@@ -92,3 +94,35 @@ def test_file_transport_publish_read_round_trip(spark, tmp_path):
     q = streamed.writeStream.format("memory").queryName("t1_copy").trigger(availableNow=True).start()
     jobs.drain(q)
     assert spark.sql("SELECT count(*) FROM t1_copy").first()[0] == 200
+
+
+@pytest.mark.parametrize("start,read,sql", [
+    (jobs.run_hourly_monitor, jobs.read_hourly_counts, streams.HOURLY_ANOMALY_MONITOR_SQL),
+    (jobs.run_account_table, jobs.read_accounts, streams.CURRENT_ACCOUNT_RECORDS_SQL)], ids=["hours", "accounts"])
+def test_order_and_restarts_change_no_table(spark, odd_dir, tmp_path, start, read, sql):
+    """Messages in another order, some delivered again in later files, and a restart between the files."""
+    dump = spark.read.parquet(os.path.join(odd_dir, "topic_messages.parquet"))
+    source, table, ckpt = (str(tmp_path / name) for name in ("source", "table", "ckpt"))
+    late = dump.orderBy(F.desc("timestamp")).limit(dump.count() // 2)
+    for part in (late.repartition(2), dump.repartition(2)):
+        part.write.mode("append").parquet(source)
+        jobs.drain(start(read_dump_stream(spark, source, "newtopic", max_files_per_trigger=1), table, ckpt, {"availableNow": True}))
+    assert_same(read(spark, table), duck(odd_dir), sql)
+
+
+def test_exports_are_read_once(spark, tmp_path):
+    """Made-up export files: a second run without new files adds nothing, a new file only its own rows."""
+    exports, work = tmp_path / "exports", str(tmp_path / "work")
+    exports.mkdir()
+
+    def export(name, *ages):
+        lines = [f"{age},admin.,married,primary,no,2000,yes,no,cellular,5,may,10,1,-1,0,unknown,no" for age in ages]
+        (exports / name).write_text("\n".join(["age,job", *lines, "too,short", ""]) + "\n")
+
+    export("a.csv", 40, 40, 20)
+    run = lambda: sorted(tuple(r) for r in streams.exports_to_anomaly_files(spark, str(exports), work).collect())
+    assert run() == run() == [(2000, 40), (2000, 40)]
+    export("b.csv", 50)
+    assert run() == [(2000, 40), (2000, 40), (2000, 50)]
+    rejected = FileTransport(f"{work}/topics").read(spark, "rejected_lines")
+    assert sorted(bytes(r.value) for r in rejected.collect()) == [b"", b"", b"too,short", b"too,short"]

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from .ranks import exact_quantiles
+
 
 def _long(df: DataFrame, cols: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
     """Turn a one-row aggregate with ``<col>__<stat>`` fields into one row per column."""
@@ -91,20 +93,17 @@ def box_stats(df: DataFrame, cols: Sequence[str], whisker: float = 1.5,
               approximate: bool = False, accuracy: int = 10000) -> DataFrame:
     """Quartiles, whiskers and outlier count per column.
 
-    Exact quartiles interpolate linearly between order statistics; they keep
-    each column's distinct values in memory, so ``approximate=True`` switches
-    to ``percentile_approx`` (rank error about n / accuracy) for very large
-    tables. Whiskers are the extreme values inside the fences
+    Exact quartiles interpolate linearly between order statistics and sort
+    each column's distinct values across tasks; ``approximate=True`` takes
+    ``percentile_approx`` (rank error about n / accuracy), which needs only
+    one pass. Whiskers are the extreme values inside the fences
     ``q1 - whisker*iqr`` and ``q3 + whisker*iqr``; outliers are counted exactly.
     """
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    aggs = []
-    for c in cols:
-        if approximate:
-            aggs.append(F.percentile_approx(_double(c), probs, accuracy).alias(c))
-        else:
-            aggs.append(F.percentile(_double(c), probs).alias(c))
-    quartiles = df.agg(*aggs).first()
+    shares = [0.25, 0.5, 0.75]
+    if approximate:
+        quartiles = df.agg(*[F.percentile_approx(_double(c), shares, accuracy).alias(c) for c in cols]).first()
+    else:
+        quartiles = exact_quantiles(df, {c: _double(c) for c in cols}, shares)
     second = []
     for c in cols:
         q = quartiles[c]

@@ -126,3 +126,18 @@ def test_exports_are_read_once(spark, tmp_path):
     assert run() == [(2000, 40), (2000, 40), (2000, 50)]
     rejected = FileTransport(f"{work}/topics").read(spark, "rejected_lines")
     assert sorted(bytes(r.value) for r in rejected.collect()) == [b"", b"", b"too,short", b"too,short"]
+
+
+def test_first_run_ends_early_and_the_second_finishes(spark, odd_dir, tmp_path):
+    source, out, ckpt = (str(tmp_path / name) for name in ("source", "out", "ckpt"))
+    spark.read.parquet(os.path.join(odd_dir, "topic_messages.parquet")).repartition(12).write.parquet(source)
+
+    def start(trigger):
+        return jobs.run_anomaly_files(read_dump_stream(spark, source, "newtopic", 1), out, ckpt, trigger)
+
+    assert 2 <= jobs.run_batches(start, 2) < 12
+    read = spark.read.schema("balance int, age int")
+    early = read.json(out).count()
+    jobs.drain(start({"availableNow": True}))
+    assert early < read.json(out).count()
+    assert_same(read.json(out), duck(odd_dir), streams.STREAM_ANOMALY_FILES_SQL)

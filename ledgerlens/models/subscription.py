@@ -8,6 +8,7 @@ not seen in training get one extra index instead of dropping the row.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -97,15 +98,20 @@ def fit(train: DataFrame, name: str, categorical: Sequence[str], seed: int = 42)
         features.unpersist()
 
 
-def leaf_size(features: DataFrame, sizes: Sequence[int] = (1, 10, 30, 100), folds: int = 3) -> int:
-    """The smallest leaf with which trees are right most often on rows of ``features`` that they have not seen."""
+def leaf_size(features: DataFrame, sizes: Sequence[int] = (1, 10, 30, 100, 300), folds: int = 3) -> int:
+    """The largest of some least leaf sizes with which trees do about as well as with the best one.
+
+    They are judged on rows of ``features`` that they have not seen, and may be right less often by one standard error.
+    """
     fold = F.pmod(F.xxhash64(F.lit("leaf"), KEY_FIELD), F.lit(folds))
     right = dict.fromkeys(sizes, 0)
     for size in sizes:
         for k in range(folds):
             tree = estimator("decision_tree").setMinInstancesPerNode(size).fit(features.where(fold != k))
             right[size] += tree.transform(features.where(fold == k)).where("prediction = label").count()
-    return max(sizes, key=lambda size: (right[size], size))
+    best, rows = max(right.values()), features.count()
+    error = math.sqrt(best * (rows - best) / rows) if rows else 0
+    return max(size for size in sizes if right[size] >= best - error)
 
 
 def fit_classifier(features: DataFrame, name: str, seed: int = 42):

@@ -154,42 +154,64 @@ def test_text_scores(docs):
     assert all(r.n_known == r.train_tokens == r.score == 0 for r in nothing)
 
 
-def test_probabilities_of_a_state_add_up_to_one():
-    """For the words a, b, the end and all others, at a state never seen and at a, which b follows 3 times and a twice."""
-    words = np.array([6, 3, 3, 0])
-    for before, pairs in (0, [0, 0, 0, 0]), (6, [2, 3, 1, 0]):
-        assert np.isclose(language_model.chances(np.array(pairs), np.array(before), words, 12, 3).sum(), 1)
-
-
-def test_text_scores_count_every_pair(spark, monkeypatch):
-    """Against counts in plain Python, with rare words and pairs, several shards and several ranges of keys."""
+def test_probabilities_of_every_state_add_up_to_one():
+    """Over all words and the end, with arcs read where there are some and failure arcs followed elsewhere."""
+    texts = ["a b a b c", "a b c", "", "c a b a", "b b b"]
+    words, tokens = np.unique(np.concatenate([language_model._words(t) for t in texts]), return_inverse=True)
+    found = language_model.grams(tokens, words)
+    counts = found.counts(np.ones(len(tokens), bool))
+    model = language_model.automaton(found, counts, len(tokens), len(words))
+    unseen = language_model.DISCOUNT * len(words) / len(tokens)
+    arcs = dict(zip(model.arcs.tolist(), model.weights))
+
+    def chance(state, word):
+        if state * len(words) + word in arcs:
+            return 10 ** arcs[state * len(words) + word]
+        return 10 ** model.failure_weights[state] * chance(model.failures[state], word)
+
+    for state in {0, *model.targets.tolist()}:
+        weight = 1.0  # of a word never seen
+        at = state
+        while at:
+            weight, at = weight * 10 ** model.failure_weights[at], model.failures[at]
+        assert np.isclose(sum(chance(state, w) for w in range(len(words))) + weight * unseen, 1)
+
+
+def test_text_scores_count_every_pair_and_triple(spark, monkeypatch):
+    """Against counts in plain Python, with rare words, several shards, ranges of keys and places to start reading."""
     monkeypatch.setattr(language_model, "SHARD_CHARS", 300)
     monkeypatch.setattr(language_model, "RANGE_TOKENS", 50)
-    texts = [" ".join(f"w{(i * k) % 97}" for k in range(1, 40)) for i in range(60)] + ["", None, "rare pair", "rare pair"]
+    monkeypatch.setattr(language_model, "STEPS", 7)
+    texts = [" ".join(f"w{(i * k) % 97}" for k in range(1, 40)) for i in range(60)] + ["", None, "rare pair", "rare pair", "rare pair too"]
     rows = [(i, t, i % 7 == 2) for i, t in enumerate(texts)]
-    tokens = [[*(t or "").split(), ""] for t in texts]
-    words, pairs = Counter(), Counter()
+    tokens = [["", *(t or "").split(), ""] for t in texts]
+    seen = Counter()
     for (_, _, held_out), own in zip(rows, tokens):
         if not held_out:
-            words.update(own)
-            pairs.update(zip(["", *own], own))
-    total, prior = sum(words.values()), language_model.PRIOR
-
-    def chance(before, word):
-        root = (words[word] - .5 if words[word] else .5 * len(words)) / total
-        return (pairs[before, word] + prior * root) / (words[before] + prior)
+            seen.update((w,) for w in own[1:])
+            seen.update(zip(own, own[1:]))
+            seen.update(zip(own, own[1:], own[2:]))
+    words = {gram: n for gram, n in seen.items() if len(gram) == 1}
+    total, priors = sum(words.values()), (0, *language_model.PRIORS)
+
+    def chance(*gram):
+        if len(gram) == 1:
+            return (seen[gram] - .5 if seen[gram] else .5 * len(words)) / total
+        prior = priors[len(gram) - 1]
+        return (seen[gram] + prior * chance(*gram[1:])) / (seen[gram[:-1]] + prior)
 
     got = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()
     assert len(got) == len(rows)
     for r in got:
         own = tokens[r.doc_id]
-        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(words[w] > 0 for w in own), total)
-        assert np.isclose(r.score, sum(np.log10(chance(*p)) for p in zip(["", *own], own)))
-        assert np.isclose(r.base_score, sum(np.log10((words[w] + 1) / (total + len(words) + 1)) for w in own))
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own) - 1, sum(seen[w,] > 0 for w in own[1:]), total)
+        assert np.isclose(r.score, sum(np.log10(chance(*own[max(0, i - 2):i + 1])) for i in range(1, len(own))))
+        assert np.isclose(r.base_score, sum(np.log10((seen[w,] + 1) / (total + len(words) + 1)) for w in own[1:]))
 
 
 @pytest.mark.parametrize("job", [exact_dedup.equal_texts, simhash.near_groups, bpe.round_trip_digests,
-                                 language_id.languages_of])
+                                 language_id.languages_of,
+                                 lambda docs: language_model.score_texts(docs.withColumn("held_out", F.lit(False)))])
 def test_empty_tables(docs, job):
     assert job(docs.limit(0)).count() == 0
 

@@ -59,14 +59,10 @@ def _unpacked(data: bytes, size: int, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).ravel()
 
 
-def _word_key(word: bytes) -> int:
-    """Keys of words have no first bit, those of longer n-grams have it."""
-    return xxhash.xxh64_intdigest(word) >> 1
-
-
 def _words(text: str | None) -> np.ndarray:
-    """The keys of a text's words and its end."""
-    return np.fromiter(map(_word_key, chain(chain.from_iterable(word_blocks(text)), [END])), np.uint64)
+    """The keys of a text's words and its end; they lack the first bit, which those of longer n-grams have."""
+    hashes = map(xxhash.xxh64_intdigest, chain(chain.from_iterable(word_blocks(text)), [END]))
+    return np.fromiter(hashes, np.uint64) >> np.uint64(1)
 
 
 class Grams(NamedTuple):

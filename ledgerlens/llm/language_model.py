@@ -35,7 +35,7 @@ from ledgerlens.session import scratch_path
 #: The token that ends every text; no word is empty.
 END = b""
 #: Characters of text per shard, and tokens for each range of keys that is added up in one task.
-SHARD_CHARS, RANGE_TOKENS = 8 << 20, 1 << 20
+SHARD_CHARS, RANGE_TOKENS = 16 << 20, 1 << 20
 #: Taken off each word's count, for words not seen.
 DISCOUNT = 0.5
 #: How many sightings of a word, and of a pair, the next shorter state's probabilities weigh as much as.
@@ -165,8 +165,16 @@ def automaton(found: Grams, counts: np.ndarray, total: int, distinct: int) -> Au
         np.log10(np.concatenate([[1.0], PRIORS[0] / (word + PRIORS[0]), PRIORS[1] / (pair + PRIORS[1])])))
 
 
+def _by_rank(times: np.ndarray) -> np.ndarray:
+    """Places of words, the most frequent first."""
+    return np.argsort(-times, kind="stable")
+
+
 def _shards(docs: DataFrame) -> str:
-    """Write each shard as one row: its texts as places in a list of the shard's words; the table's path."""
+    """Write each shard as one row and return the table's path.
+
+    Texts are ranks of words by their ``times`` in the shard, which take the fewest bytes.
+    """
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,12 +183,14 @@ def _shards(docs: DataFrame) -> str:
 
         def table() -> pa.RecordBatch:
             ids, held_out, texts = zip(*rows)
-            words, places = np.unique(np.concatenate(texts), return_inverse=True)
+            words, places, times = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
+            ranks = np.argsort(_by_rank(times)).astype(np.uint32)[places]
             return pa.RecordBatch.from_arrays([
                 pa.array([shard], pa.int64()), pa.array([ids], pa.list_(id_arrow)), pa.array([held_out], pa.list_(pa.bool_())),
-                pa.array([list(map(len, texts))], pa.list_(pa.int64())), pa.array([_packed(places.astype(np.uint32))], pa.binary()),
-                pa.array([len(words)], pa.int64()), pa.array([_packed(np.diff(words, prepend=np.uint64(0)))], pa.binary())],
-                ["shard", "doc_id", "held_out", "sizes", "places", "n_words", "words"])
+                pa.array([list(map(len, texts))], pa.list_(pa.int64())), pa.array([_packed(ranks)], pa.binary()),
+                pa.array([len(words)], pa.int64()), pa.array([_packed(np.diff(words, prepend=np.uint64(0)))], pa.binary()),
+                pa.array([_packed(times)], pa.binary())],
+                ["shard", "doc_id", "held_out", "sizes", "ranks", "n_words", "words", "times"])
 
         for batch in batches:
             id_arrow = batch.schema.field("doc_id").type
@@ -197,12 +207,13 @@ def _shards(docs: DataFrame) -> str:
 
     path = scratch_path(docs.sparkSession, "shards")
     docs.mapInArrow(deal, f"shard long, doc_id array<{id_type}>, held_out array<boolean>, sizes array<long>, "
-                          "places binary, n_words long, words binary").write.parquet(path)
+                          "ranks binary, n_words long, words binary, times binary").write.parquet(path)
     return path
 
 
 def _grams_of(shard: dict) -> Grams:
-    return grams(_unpacked(shard["places"], sum(shard["sizes"]), np.uint32),
+    places = _by_rank(_unpacked(shard["times"], shard["n_words"], np.int64))
+    return grams(places[_unpacked(shard["ranks"], sum(shard["sizes"]), np.uint32)],
                  np.cumsum(_unpacked(shard["words"], shard["n_words"], np.uint64)))
 
 

@@ -35,7 +35,7 @@ from ledgerlens.session import scratch_path
 #: The token that ends every text; no word is empty.
 END = b""
 #: Characters of text per shard, and tokens for each range of keys that is added up in one task.
-SHARD_CHARS, RANGE_TOKENS = 16 << 20, 1 << 20
+SHARD_CHARS, RANGE_TOKENS = 12 << 20, 1 << 20
 #: Taken off each word's count, for words not seen.
 DISCOUNT = 0.5
 #: How many sightings of a word, and of a pair, the next shorter state's probabilities weigh as much as.

@@ -93,12 +93,23 @@ class Grams(NamedTuple):
                                np.bincount(self.triple_at[trained[self.inner]], minlength=len(self.triples))])
 
 
+def _distinct(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes in order, and the place of each code among them in half the bytes of ``np.unique``."""
+    order = np.argsort(codes)
+    codes = codes[order]
+    new = np.ones(len(codes), bool)
+    np.not_equal(codes[1:], codes[:-1], out=new[1:])
+    places = np.empty(len(codes), np.int32)
+    places[order] = np.cumsum(new, dtype=np.int32) - np.int32(1)
+    return codes[new], places
+
+
 def grams(tokens: np.ndarray, words: np.ndarray) -> Grams:
-    tokens = tokens.astype(np.int64)
+    tokens, n_words = tokens.astype(np.int32), np.int64(len(words))
     before = np.roll(tokens, 1)  # the last token is an end, from which the first text starts
-    pairs, pair_at = np.unique(before * len(words) + tokens, return_inverse=True)
-    inner = np.flatnonzero(before != tokens[-1])
-    triples, triple_at = np.unique(pair_at[inner - 1] * len(words) + tokens[inner], return_inverse=True)
+    pairs, pair_at = _distinct(before * n_words + tokens)
+    inner = np.flatnonzero(before != tokens[-1]).astype(np.int32)
+    triples, triple_at = _distinct(pair_at[inner - 1] * n_words + tokens[inner])
     return Grams(tokens, words, pairs, pair_at, triples, triple_at, inner)
 
 
@@ -118,10 +129,10 @@ class Automaton(NamedTuple):
         places, two tokens early each, and read there side by side.
         """
         lanes = -(-len(tokens) // STEPS)
-        places = np.arange(-len(PRIORS), STEPS)[:, None] + np.arange(lanes) * STEPS
-        state, result = np.zeros(lanes, np.int64), np.zeros((len(places), lanes))
-        for step, words in enumerate(tokens[places % len(tokens)]):
-            waiting = np.arange(lanes)
+        starts = np.arange(lanes) * STEPS - len(PRIORS)
+        state, result = np.zeros(lanes, np.int64), np.zeros((len(PRIORS) + STEPS, lanes))
+        for step in range(len(result)):
+            words, waiting = tokens[(starts + step) % len(tokens)], np.arange(lanes)
             while len(waiting):
                 arc = state[waiting] * self.n_words + words[waiting]
                 at = np.minimum(np.searchsorted(self.arcs, arc), len(self.arcs) - 1)
@@ -147,21 +158,24 @@ def automaton(found: Grams, counts: np.ndarray, total: int, distinct: int) -> Au
     root = np.where(word > 0, (word - DISCOUNT) / max(total, 1), unseen)
     first, second = np.divmod(found.pairs, n_words)
     after_word = (pair + PRIORS[0] * root[second]) / (word[first] + PRIORS[0])
-    shorter = np.zeros(len(triple), np.int64)
+    shorter = np.zeros(len(triple), np.int32)
     shorter[found.triple_at] = found.pair_at[found.inner]
     context = found.triples // n_words
     after_pair = (triple + PRIORS[1] * after_word[shorter]) / (pair[context] + PRIORS[1])
 
     end = found.tokens[-1]
-    of_word = np.where(word > 0, 1 + np.arange(n_words), 0)
-    of_pair = np.where(second == end, of_word[end], 1 + n_words + np.arange(n_pairs))
-    known = np.concatenate([np.ones(n_words, bool), pair > 0, triple > 0])
+    of_word = np.where(word > 0, 1 + np.arange(n_words), 0).astype(np.int32)
+    of_pair = np.where(second == end, of_word[end], 1 + n_words + np.arange(n_pairs)).astype(np.int32)
+    known_pair, known_triple = pair > 0, triple > 0
+    weights = np.concatenate([root, after_word[known_pair], after_pair[known_triple]])
+    del after_word, after_pair, context
     return Automaton(
         n_words,
-        np.concatenate([np.arange(n_words), n_words + found.pairs, (1 + n_words) * n_words + found.triples])[known],
-        np.log10(np.concatenate([root, after_word, after_pair])[known]),
-        np.concatenate([of_word, of_pair, of_pair[shorter]])[known],
-        np.concatenate([np.zeros(1 + n_words, np.int64), of_word[second]]),
+        np.concatenate([np.arange(n_words), n_words + found.pairs[known_pair],
+                        (1 + n_words) * n_words + found.triples[known_triple]]),
+        np.log10(weights, out=weights),
+        np.concatenate([of_word, of_pair[known_pair], of_pair[shorter[known_triple]]]),
+        np.concatenate([np.zeros(1 + n_words, np.int32), of_word[second]]),
         np.log10(np.concatenate([[1.0], PRIORS[0] / (word + PRIORS[0]), PRIORS[1] / (pair + PRIORS[1])])))
 
 
@@ -286,12 +300,14 @@ def score_texts(docs: DataFrame) -> DataFrame:
         shard = rows.to_pylist()[0]
         found, sizes = _grams_of(shard), np.array(shard["sizes"])
         known = known.sort_by("range")
-        keys = found.keys()
-        seen = np.empty(len(keys), np.int64)
-        seen[np.argsort(keys, kind="stable")] = np.concatenate(
+        order = np.argsort(found.keys(), kind="stable")
+        seen = np.empty(len(order), np.int64)
+        seen[order] = np.concatenate(
             [_unpacked(c, n, np.int64) for c, n in zip(known["counts"].to_pylist(), known["size"].to_pylist())])
-        model = automaton(found, seen, total, distinct).read(found.tokens)
-        word, starts = seen[found.tokens], np.cumsum(sizes) - sizes
+        tokens, model = found.tokens, automaton(found, seen, total, distinct)
+        word, starts = seen[tokens], np.cumsum(sizes) - sizes
+        del shard, found, order, seen  # only the automaton is needed from here on
+        model = model.read(tokens)
         base = np.log10((word + 1) / (total + distinct + 1))
         return pa.table([pc.list_flatten(rows["doc_id"]), pc.list_flatten(rows["held_out"]), sizes,
                          np.add.reduceat((word > 0).astype(np.int64), starts), np.full(len(sizes), total),

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
-from ..sources.tables import spread
+from .distributed import stored_batches
 
 _EPS = 1e-7
 
@@ -68,8 +68,8 @@ def _stack(series) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in series]) if len(series) else np.zeros((0, 0))
 
 
-def _partition_sums(width: int, code: int, bc, batches: int, step_batch: int | None):
-    """Per-partition gradient and loss sums for the broadcast weights."""
+def _partition_sums(width: int, code: int, bc, learn: bool):
+    """Per-partition loss sums for the broadcast weights and, to ``learn``, the gradient of the training rows."""
     import pandas as pd
 
     def run(frames):
@@ -88,14 +88,13 @@ def _partition_sums(width: int, code: int, bc, batches: int, step_batch: int | N
             losses = row_losses(x, y)
             tl += float(losses[train].sum()); tn += int(train.sum())
             vl += float(losses[~train].sum()); vn += int((~train).sum())
-            use = train if step_batch is None else train & (pdf["batch"].to_numpy() == step_batch)
-            if use.any():
-                xs, hs, pres = x[use], h[use], pre[use]
-                dz = (y[use] - xs) / width
+            if learn and train.any():
+                xs, hs, pres = x[train], h[train], pre[train]
+                dz = (y[train] - xs) / width
                 dh = (dz @ w.w2.T) * (pres > 0)
                 grad += np.concatenate([(xs.T @ dh).ravel(), dh.sum(0), (hs.T @ dz).ravel(), dz.sum(0)])
         yield pd.DataFrame({"grad": [grad.tolist()], "train_loss": [tl], "train_n": [tn],
-                            "val_loss": [vl], "val_n": [vn], "used": [0]})
+                            "val_loss": [vl], "val_n": [vn]})
     return run
 
 
@@ -104,15 +103,13 @@ def fit(vectors: DataFrame, width: int = 784, code: int = 32, epochs: int = 50,
     """Fit on rows with subset 'train', validate on 'test'.
 
     ``vectors`` has ``x`` (array of ``width`` values in [0, 1]) and
-    ``subset``. An epoch is ceil(train rows / batch_rows) Adam steps over
-    hash-assigned mini-batches. Returns the weights and a list of
-    ``(epoch, train_loss, val_loss)``.
+    ``subset``. An epoch is ceil(rows / batch_rows) Adam steps over
+    hash-assigned mini-batches, each of which reads its own rows only.
+    Returns the weights and a list of ``(epoch, train_loss, val_loss)``,
+    the losses over all rows after that epoch.
     """
     spark = vectors.sparkSession
-    n_train = vectors.where(F.col("subset") == "train").count()
-    batches = max(1, -(-n_train // batch_rows))
-    data = spread(vectors.select("x", "subset", F.pmod(F.xxhash64(F.lit(seed), "x"), F.lit(batches))
-                                 .cast("int").alias("batch"))).persist()
+    data, batches = stored_batches(vectors.select("x", "subset"), ["x"], batch_rows, seed)
     w = init_weights(width, code, seed)
     theta = w.flat()
     m = np.zeros_like(theta)
@@ -120,44 +117,39 @@ def fit(vectors: DataFrame, width: int = 784, code: int = 32, epochs: int = 50,
     b1, b2 = 0.9, 0.999
     t = 0
     history = []
-    schema = "grad array<double>, train_loss double, train_n long, val_loss double, val_n long, used int"
+    schema = "grad array<double>, train_loss double, train_n long, val_loss double, val_n long"
 
-    def step(step_batch):
+    def add(a, b):
+        return tuple(x + y for x, y in zip(a, b))
+
+    def step(rows, learn=True):
         bc = spark.sparkContext.broadcast(theta)
         try:
-            parts = data.mapInPandas(_partition_sums(width, code, bc, batches, step_batch), schema)
-            g, tl, tn, vl, vn = (parts.rdd.map(lambda r: (np.asarray(r.grad), r.train_loss, r.train_n,
-                                                          r.val_loss, r.val_n))
-                                 .treeReduce(lambda a, b: tuple(x + y for x, y in zip(a, b)), depth=2))
+            parts = rows.mapInPandas(_partition_sums(width, code, bc, learn), schema)
+            sums = parts.rdd.map(lambda r: (np.asarray(r.grad), r.train_loss, r.train_n, r.val_loss, r.val_n))
+            g, tl, tn, vl, vn = sums.treeAggregate((np.zeros_like(theta), 0.0, 0, 0.0, 0), add, add, depth=2)
         finally:
             bc.destroy()
-        return g, tl / max(tn, 1), (vl / vn if vn else float("nan")), tn
+        return g / max(tn, 1), float(tl / max(tn, 1)), float(vl / vn if vn else "nan")
 
     def update(g):
         nonlocal theta, m, v, t
-        g = g / max(n_train / batches, 1.0)
         t += 1
         m = b1 * m + (1 - b1) * g
         v = b2 * v + (1 - b2) * g * g
         mh, vh = m / (1 - b1 ** t), v / (1 - b2 ** t)
         theta = theta - learning_rate * mh / (np.sqrt(vh) + 1e-7)
 
-    try:
-        for epoch in range(1, epochs + 1):
-            for b in range(batches):
-                g, train_loss, val_loss, _ = step(b if batches > 1 else None)
-                if batches == 1 and epoch > 1:
-                    # A full-batch pass also scores the weights left by the previous epoch.
-                    history.append((epoch - 1, float(train_loss), float(val_loss)))
-                update(g)
-            if batches > 1:
-                _, train_loss, val_loss, _ = step(-1)
-                history.append((epoch, float(train_loss), float(val_loss)))
-        if batches == 1:
-            _, train_loss, val_loss, _ = step(-1)
-            history.append((epochs, float(train_loss), float(val_loss)))
-    finally:
-        data.unpersist()
+    for epoch in range(1, epochs + 1):
+        for b in range(batches):
+            g, *losses = step(data if batches == 1 else data.where(F.col("batch") == b))
+            if batches == 1 and epoch > 1:
+                # A pass over all rows also scores the weights left by the previous epoch.
+                history.append((epoch - 1, *losses))
+            update(g)
+        if batches > 1 or epoch == epochs:
+            _, *losses = step(data, learn=False)
+            history.append((epoch, *losses))
     return Weights.from_flat(theta, width, code), history
 
 

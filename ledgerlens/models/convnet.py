@@ -13,8 +13,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
-from ..sources.tables import spread
-from .distributed import Adam, glorot, gradient_sums
+from .distributed import Adam, glorot, gradient_sums, stored_batches
 
 
 class Shapes:
@@ -145,10 +144,7 @@ def fit(images: DataFrame, epochs: int = 10, batch_rows: int = 64, learning_rate
     seeded hash of the image key (``img_id``), one Spark job per step.
     """
     shapes = shapes or Shapes()
-    n = images.count()
-    batches = max(1, -(-n // batch_rows))
-    data = spread(images.select("img_id", "pixels", "label").withColumn(
-        "batch", F.pmod(F.xxhash64(F.lit(seed), "img_id"), F.lit(batches)).cast("int"))).persist()
+    data, batches = stored_batches(images.select("img_id", "pixels", "label"), ["img_id"], batch_rows, seed)
 
     def grad_fn(pdf, theta):
         p = shapes.unpack(theta)
@@ -162,14 +158,11 @@ def fit(images: DataFrame, epochs: int = 10, batch_rows: int = 64, learning_rate
 
     theta = shapes.init(seed)
     opt = Adam(theta.size, learning_rate)
-    try:
-        for _ in range(epochs):
-            for b in range(batches):
-                g, _, k = gradient_sums(data.where(F.col("batch") == b), theta, grad_fn, ["pixels", "label"])
-                if k:
-                    theta = opt.step(theta, g / k)
-    finally:
-        data.unpersist()
+    for _ in range(epochs):
+        for b in range(batches):
+            g, _, k = gradient_sums(data.where(F.col("batch") == b), theta, grad_fn, ["pixels", "label"])
+            if k:
+                theta = opt.step(theta, g / k)
     return theta
 
 

@@ -55,16 +55,6 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     return df.repartition(target)
 
 
-def balanced(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over all cores before caching data that is passed over many times.
-
-    Model fitting scans its cached input once per iteration; after shuffles
-    that adaptive execution coalesced (or that follow a skewed key) the rows
-    may sit in a few partitions, so one deliberate shuffle balances them.
-    """
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
-
-
 def laid_out(df: DataFrame, key: str, rows: int = 1_000_000, least: int = 8) -> DataFrame:
     """Rows dealt by a hash of ``key`` and sorted by it, about ``rows`` to a partition, in ``least`` partitions or more.
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from ledgerlens.models import autoencoder as ae
+from ledgerlens.models.distributed import stored_batches
 from ledgerlens.plans import tensors
 
 
@@ -28,6 +30,21 @@ def test_loss_falls_and_partitioning_does_not_matter(spark):
     assert np.allclose(w1.flat(), w3.flat(), atol=1e-8)
 
 
+def test_steps_read_their_own_batch(spark):
+    """Each row is in one batch, whose files are the only ones that a step reads."""
+    df = _vectors(spark)
+    data, batches = stored_batches(df, ["vec_id"], 16, seed=1)
+    assert batches == 4 and data.drop("batch").exceptAll(df).isEmpty() and data.count() == df.count()
+    files = [set(data.where(F.col("batch") == b).select(F.input_file_name()).distinct().toPandas().iloc[:, 0]) for b in range(4)]
+    assert all(files) and len(set.union(*files)) == sum(map(len, files))
+    plan = data.where("batch = 2")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch" in plan
+    _, history = ae.fit(df, width=16, code=4, epochs=8, learning_rate=0.05, batch_rows=16)
+    assert [h[0] for h in history] == list(range(1, 9)) and history[-1][2] < history[0][2]
+    none, batches = stored_batches(df.limit(0), ["vec_id"], 16, seed=1)
+    assert batches == 1 and none.count() == 0
+
+
 def test_apply_matches_numpy(spark):
     df = _vectors(spark, n=10)
     w = ae.init_weights(16, 4, seed=1)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.workers import keep
 
 UNKNOWN = "und"
-#: Labelled texts per language that the probabilities are estimated from, about; all if there are fewer.
+#: Different labelled texts per language that the probabilities are estimated from, about; all if there are fewer.
 FIT_TEXTS = 2000
 #: Added to every count, so that a piece not seen in a language stays possible.
 PRIOR = 0.5
@@ -103,10 +103,12 @@ class WordScores(dict):
 
 
 def _sampled(docs: DataFrame, per_language: int) -> DataFrame:
-    """About ``per_language`` rows of each language, chosen by a hash of the text."""
-    counts = docs.groupBy("lang").count().collect()
-    share = F.coalesce(*[F.when(F.col("lang") == r.lang, F.lit(per_language / r["count"])) for r in counts], F.lit(1.0))
-    return docs.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    """About ``per_language`` different texts of each language, chosen by their hashes; copies count once."""
+    digest = F.xxhash64("text")
+    counts = docs.groupBy("lang").agg(F.approx_count_distinct(digest).alias("texts")).collect()
+    share = F.coalesce(*[F.when(F.col("lang") == r.lang, F.lit(per_language / r.texts)) for r in counts], F.lit(1.0))
+    return docs.withColumn("digest", digest).filter(F.col("digest") / 2.0 ** 64 + 0.5 <= share).dropDuplicates(
+        ["lang", "digest"]).drop("digest")
 
 
 def fit(docs: DataFrame, text: Column, language: Column, path: str | None = None,

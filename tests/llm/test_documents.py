@@ -136,6 +136,15 @@ def test_languages(spark):
     assert {r.lang_pred for r in language_id.languages_of(docs.withColumn("lang", F.lit(None).cast("string"))).collect()} == {"und"}
 
 
+def test_languages_with_many_copies_are_learned(spark):
+    """Copies don't crowd out a language's other texts, nor does a language of few texts go missing."""
+    rows = [("der Baum", "de")] * 3000 + [(f"das Haus {i}", "de") for i in range(400)] + [("the tree", "en")] * 3000
+    docs = spark.createDataFrame(rows, "text string, lang string").repartition(4)
+    drawn = [tuple(r) for r in language_id._sampled(docs, 100).collect()]
+    assert len(drawn) == len(set(drawn)) and ("the tree", "en") in drawn
+    assert 60 < sum(lang == "de" for _, lang in drawn) < 140
+
+
 def test_forward_sums_all_segmentations():
     model = language_id.PieceModel(["x"], {"▁": 0, "a": 1, "b": 2, "ab": 3, "▁a": 4},
                                    np.array([[.1], [.2], [.3], [.15], [.25], [0], [1e-7]]))

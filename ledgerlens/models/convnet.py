@@ -1,19 +1,19 @@
-"""A small convolutional image classifier trained with distributed gradient sums.
+"""A small convolutional image classifier trained side by side on shards of the images.
 
 Layers: 3x3 convolution with 32 filters and ReLU, 2x2 max pooling, 3x3
 convolution with 64 filters and ReLU, 2x2 max pooling, flatten, dense 64
 with ReLU, dense softmax over the classes. Pixels are read as
 height x width x channels, row by row with the channel last, divided by 255.
 The NumPy forward and backward passes run inside Spark tasks; see
-``distributed`` for how steps are distributed.
+``distributed`` for how training is distributed.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 
-from .distributed import Adam, glorot, gradient_sums, stored_batches
+from .distributed import dealt, descend, glorot, matrix
 
 
 class Shapes:
@@ -60,17 +60,20 @@ def _conv(x, k, b):
     return out.reshape(n, h - 2, w - 2, k.shape[-1]), cols
 
 
-def _conv_back(dout, cols, k, x_shape):
+def _kernel_back(dout, cols, k):
+    d2 = dout.reshape(-1, k.shape[-1])
+    return (cols.T @ d2).reshape(k.shape), d2.sum(0)
+
+
+def _conv_back(dout, k, x_shape):
     n, h, w, c = x_shape
     d2 = dout.reshape(-1, k.shape[-1])
-    dk = (cols.T @ d2).reshape(k.shape)
-    db = d2.sum(0)
     dcols = (d2 @ k.reshape(-1, k.shape[-1]).T).reshape(n, h - 2, w - 2, 3, 3, c)
     dx = np.zeros(x_shape, dtype=dout.dtype)
     for i in range(3):
         for j in range(3):
             dx[:, i:i + h - 2, j:j + w - 2, :] += dcols[:, :, :, i, j, :]
-    return dx, dk, db
+    return dx
 
 
 def _pool(x):
@@ -79,7 +82,7 @@ def _pool(x):
     r = x[:, :2 * h2, :2 * w2, :].reshape(n, h2, 2, w2, 2, c)
     m = r.max(axis=(2, 4))
     mask = r == m[:, :, None, :, None, :]
-    mask = mask / mask.sum(axis=(2, 4), keepdims=True)
+    mask = mask / mask.sum(axis=(2, 4), keepdims=True, dtype=x.dtype)
     return m, mask
 
 
@@ -124,9 +127,10 @@ def gradients(x: np.ndarray, labels: np.ndarray, p: dict, shapes: Shapes):
     dw3, db3 = f.T @ da3, da3.sum(0)
     dm2 = (da3 @ p["w3"].T).reshape(m2.shape)
     dr2 = _pool_back(dm2, mask2, r2.shape) * (c2 > 0)
-    dm1, dk2, db2 = _conv_back(dr2, cols2, p["k2"], m1.shape)
+    dk2, db2 = _kernel_back(dr2, cols2, p["k2"])
+    dm1 = _conv_back(dr2, p["k2"], m1.shape)
     dr1 = _pool_back(dm1, mask1, r1.shape) * (c1 > 0)
-    _, dk1, db1 = _conv_back(dr1, cols1, p["k1"], x.shape)
+    dk1, db1 = _kernel_back(dr1, cols1, p["k1"])
     grads = {"k1": dk1, "b1": db1, "k2": dk2, "b2": db2, "w3": dw3, "b3": db3, "w4": dw4, "b4": db4}
     return np.concatenate([grads[name].astype(np.float64).ravel() for name, _ in shapes.parts]), loss
 
@@ -140,30 +144,25 @@ def fit(images: DataFrame, epochs: int = 10, batch_rows: int = 64, learning_rate
         seed: int = 42, shapes: Shapes | None = None, chunk: int = 64):
     """Fit on rows with ``pixels`` and ``label``; returns the flat parameters.
 
-    Each epoch walks over ceil(rows / batch_rows) mini-batches assigned by a
-    seeded hash of the image key (``img_id``), one Spark job per step.
+    Each epoch is one Spark job that takes every image once, in mini-batches
+    of ``batch_rows``; see ``distributed.descend``. Gradients are computed for
+    ``chunk`` images at a time.
     """
     shapes = shapes or Shapes()
-    data, batches = stored_batches(images.select("img_id", "pixels", "label"), ["img_id"], batch_rows, seed)
-
-    def grad_fn(pdf, theta):
-        p = shapes.unpack(theta)
-        g, loss = np.zeros(theta.shape), 0.0
-        for s in range(0, len(pdf), chunk):
-            part = pdf.iloc[s:s + chunk]
-            gg, ll = gradients(_images(part, shapes), part["label"].to_numpy().astype(int), p, shapes)
-            g += gg
-            loss += ll
-        return g, loss, len(pdf)
-
-    theta = shapes.init(seed)
-    opt = Adam(theta.size, learning_rate)
-    for _ in range(epochs):
-        for b in range(batches):
-            g, _, k = gradient_sums(data.where(F.col("batch") == b), theta, grad_fn, ["pixels", "label"])
-            if k:
-                theta = opt.step(theta, g / k)
-    return theta
+
+    def gradient(batch, theta):
+        p, g = shapes.unpack(theta), np.zeros(theta.shape)
+        for s in range(0, batch.num_rows, chunk):
+            part = batch.slice(s, chunk)
+            x = matrix(part["pixels"], np.float32) / np.float32(255.0)
+            g += gradients(x.reshape(-1, shapes.h, shapes.w, shapes.c), part["label"].to_numpy(), p, shapes)[0]
+        return g
+
+    data = dealt(images.select("img_id", "pixels", "label"), ["img_id"], batch_rows, seed).persist()
+    try:
+        return descend(data, shapes.init(seed), gradient, epochs, batch_rows, learning_rate)
+    finally:
+        data.unpersist()
 
 
 def predict(images: DataFrame, theta: np.ndarray, shapes: Shapes | None = None,

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerlens.models import convnet, forecaster
+from ledgerlens.models.distributed import dealt, descend, matrix, mini_batches
 from ledgerlens.plans import series, tensors
 
 
@@ -59,3 +61,25 @@ def test_forecaster_beats_last_value(spark, sf_mid):
     r = series.train_balance_forecaster(spark, sf_mid).first()
     assert r.test_windows > 0 and r.train_windows > 0
     assert np.isfinite(r.mse) and r.mse <= r.last_value_mse
+
+
+def test_epochs_are_single_jobs_however_many_rows(spark):
+    """Twenty mini-batches for each pass over the rows; a pass takes them all in one job, and parts are averaged."""
+    shards = dealt(spark.range(160).selectExpr("id", "array(double(id), 1d) AS x"), ["id"], 8, seed=1).persist()
+    assert shards.rdd.getNumPartitions() == 2
+    spark.sparkContext.setJobGroup("passes", "passes")
+    try:
+        # The mean of x is where the summed gradient of the squared distances is zero.
+        theta = descend(shards, np.zeros(2), lambda batch, t: (t - matrix(batch["x"])).sum(axis=0), 40, 8, 1.0)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("passes")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        shards.unpersist()
+    assert len(jobs) <= 41
+    assert abs(theta[0] - 79.5) < 15 and abs(theta[1] - 1) < 0.1
+
+
+def test_mini_batches_join_and_cut_arrow_batches():
+    given = [pa.RecordBatch.from_pydict({"i": list(range(a, b))}) for a, b in ((0, 3), (3, 3), (3, 14), (14, 15))]
+    cut = [batch["i"].to_pylist() for batch in mini_batches(given, 4)]
+    assert cut == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9, 10, 11], [12, 13, 14]]

@@ -15,9 +15,10 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from .distributed import stored_batches
+from .distributed import lists, matrix, slices, stored_batches
 
 _EPS = 1e-7
 
@@ -64,27 +65,19 @@ def row_losses(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return -(x * np.log(y) + (1 - x) * np.log(1 - y)).mean(axis=1)
 
 
-def _stack(series) -> np.ndarray:
-    return np.stack([np.asarray(v, dtype=np.float64) for v in series]) if len(series) else np.zeros((0, 0))
-
-
 def _partition_sums(width: int, code: int, bc, learn: bool):
     """Per-partition loss sums for the broadcast weights and, to ``learn``, the gradient of the training rows."""
-    import pandas as pd
-
-    def run(frames):
+    def run(batches):
         w = Weights.from_flat(bc.value, width, code)
-        grad = np.zeros(w.flat().shape)
+        grad = np.zeros(len(bc.value) if learn else 0)
         tl = vl = 0.0
         tn = vn = 0
-        for pdf in frames:
-            if pdf.empty:
-                continue
-            x = _stack(pdf["x"])
-            train = (pdf["subset"] == "train").to_numpy()
+        for batch in slices(batches):
+            x = matrix(batch["x"])
+            train = batch["subset"].to_numpy(zero_copy_only=False) == "train"
             pre = x @ w.w1 + w.b1
             h = np.maximum(pre, 0.0)
-            y = 1.0 / (1.0 + np.exp(-(h @ w.w2 + w.b2)))
+            y = decode(h, w)
             losses = row_losses(x, y)
             tl += float(losses[train].sum()); tn += int(train.sum())
             vl += float(losses[~train].sum()); vn += int((~train).sum())
@@ -93,8 +86,8 @@ def _partition_sums(width: int, code: int, bc, learn: bool):
                 dz = (y[train] - xs) / width
                 dh = (dz @ w.w2.T) * (pres > 0)
                 grad += np.concatenate([(xs.T @ dh).ravel(), dh.sum(0), (hs.T @ dz).ravel(), dz.sum(0)])
-        yield pd.DataFrame({"grad": [grad.tolist()], "train_loss": [tl], "train_n": [tn],
-                            "val_loss": [vl], "val_n": [vn]})
+        yield pa.RecordBatch.from_pydict({"grad": [grad.tobytes()], "train_loss": [tl], "train_n": [tn],
+                                          "val_loss": [vl], "val_n": [vn]})
     return run
 
 
@@ -117,7 +110,7 @@ def fit(vectors: DataFrame, width: int = 784, code: int = 32, epochs: int = 50,
     b1, b2 = 0.9, 0.999
     t = 0
     history = []
-    schema = "grad array<double>, train_loss double, train_n long, val_loss double, val_n long"
+    schema = "grad binary, train_loss double, train_n long, val_loss double, val_n long"
 
     def add(a, b):
         return tuple(x + y for x, y in zip(a, b))
@@ -125,9 +118,9 @@ def fit(vectors: DataFrame, width: int = 784, code: int = 32, epochs: int = 50,
     def step(rows, learn=True):
         bc = spark.sparkContext.broadcast(theta)
         try:
-            parts = rows.mapInPandas(_partition_sums(width, code, bc, learn), schema)
-            sums = parts.rdd.map(lambda r: (np.asarray(r.grad), r.train_loss, r.train_n, r.val_loss, r.val_n))
-            g, tl, tn, vl, vn = sums.treeAggregate((np.zeros_like(theta), 0.0, 0, 0.0, 0), add, add, depth=2)
+            parts = rows.mapInArrow(_partition_sums(width, code, bc, learn), schema)
+            sums = parts.rdd.map(lambda r: (np.frombuffer(r.grad), r.train_loss, r.train_n, r.val_loss, r.val_n))
+            g, tl, tn, vl, vn = sums.treeAggregate((np.zeros(theta.size if learn else 0), 0.0, 0, 0.0, 0), add, add, depth=2)
         finally:
             bc.destroy()
         return g / max(tn, 1), float(tl / max(tn, 1)), float(vl / vn if vn else "nan")
@@ -156,20 +149,16 @@ def fit(vectors: DataFrame, width: int = 784, code: int = 32, epochs: int = 50,
 def apply(vectors: DataFrame, weights: Weights, width: int = 784, code: int = 32,
           key: str = "vec_id") -> DataFrame:
     """Each vector's code, reconstruction and reconstruction loss."""
-    import pandas as pd
-
     bc = vectors.sparkSession.sparkContext.broadcast(weights.flat())
 
-    def run(frames):
+    def run(batches):
         w = Weights.from_flat(bc.value, width, code)
-        for pdf in frames:
-            if pdf.empty:
-                continue
-            x = _stack(pdf["x"])
+        for batch in slices(batches):
+            x = matrix(batch["x"])
             h = encode(x, w)
             y = decode(h, w)
-            yield pd.DataFrame({key: pdf[key], "code": list(h), "reconstruction": list(y),
-                                "loss": row_losses(x, y)})
+            yield pa.RecordBatch.from_pydict({key: batch[key], "code": lists(h), "reconstruction": lists(y),
+                                              "loss": row_losses(x, y)})
 
-    return vectors.select(key, "x").mapInPandas(
+    return vectors.select(key, "x").mapInArrow(
         run, f"{key} long, code array<double>, reconstruction array<double>, loss double")

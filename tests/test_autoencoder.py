@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ledgerlens.models import autoencoder as ae
-from ledgerlens.models.distributed import stored_batches
+from ledgerlens.models.distributed import lists, matrix, slices, stored_batches
 from ledgerlens.plans import tensors
 
 
@@ -69,3 +70,11 @@ def test_score_with_saved_autoencoder(spark, sf_small):
     got = tensors.score_with_saved_autoencoder(spark, sf_small).collect()
     assert len(got) == tensors.valid_vectors(spark, sf_small).where("subset = 'test'").count() > 0
     assert all(r.loss_before > 0 and np.isclose(r.loss_before, r.loss_after, rtol=1e-5) for r in got)
+
+
+def test_vectors_are_taken_in_small_pieces():
+    """What a task computes at once is bounded, however many rows an Arrow batch has."""
+    x = np.random.default_rng(0).random((3000, 4))
+    pieces = list(slices([pa.RecordBatch.from_pydict({"x": lists(x)})]))
+    assert [piece.num_rows for piece in pieces] == [1024, 1024, 952]
+    assert np.array_equal(np.concatenate([matrix(piece["x"]) for piece in pieces]), x)

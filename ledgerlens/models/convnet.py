@@ -49,60 +49,64 @@ class Shapes:
 def _cols(x: np.ndarray) -> np.ndarray:
     """3x3 patches of NHWC input as rows (kh, kw, channel order)."""
     n, h, w, c = x.shape
-    win = np.lib.stride_tricks.sliding_window_view(x, (3, 3), axis=(1, 2))  # n, h-2, w-2, c, 3, 3
-    return win.transpose(0, 1, 2, 4, 5, 3).reshape(n * (h - 2) * (w - 2), 9 * c)
+    # Three neighbours lie side by side in memory, so each line of a patch is copied in one piece.
+    lines = np.lib.stride_tricks.sliding_window_view(x.reshape(n, h, w * c), 3 * c, axis=2)[:, :, ::c]
+    cols = np.empty((n, h - 2, w - 2, 3, 3 * c), x.dtype)
+    for i in range(3):
+        cols[:, :, :, i] = lines[:, i:i + h - 2]
+    return cols.reshape(-1, 9 * c)
 
 
-def _conv(x, k, b):
+def _conv(x, k):
     n, h, w, _ = x.shape
     cols = _cols(x)
-    out = cols @ k.reshape(-1, k.shape[-1]) + b
-    return out.reshape(n, h - 2, w - 2, k.shape[-1]), cols
-
-
-def _kernel_back(dout, cols, k):
-    d2 = dout.reshape(-1, k.shape[-1])
-    return (cols.T @ d2).reshape(k.shape), d2.sum(0)
+    return (cols @ k.reshape(-1, k.shape[-1])).reshape(n, h - 2, w - 2, -1), cols
 
 
 def _conv_back(dout, k, x_shape):
     n, h, w, c = x_shape
     d2 = dout.reshape(-1, k.shape[-1])
-    dcols = (d2 @ k.reshape(-1, k.shape[-1]).T).reshape(n, h - 2, w - 2, 3, 3, c)
     dx = np.zeros(x_shape, dtype=dout.dtype)
     for i in range(3):
+        dline = (d2 @ k[i].reshape(-1, k.shape[-1]).T).reshape(n, h - 2, w - 2, 3, c)
         for j in range(3):
-            dx[:, i:i + h - 2, j:j + w - 2, :] += dcols[:, :, :, i, j, :]
+            dx[:, i:i + h - 2, j:j + w - 2] += dline[:, :, :, j]
     return dx
 
 
-def _pool(x):
-    n, h, w, c = x.shape
-    h2, w2 = h // 2, w // 2
-    r = x[:, :2 * h2, :2 * w2, :].reshape(n, h2, 2, w2, 2, c)
-    m = r.max(axis=(2, 4))
-    mask = r == m[:, :, None, :, None, :]
-    mask = mask / mask.sum(axis=(2, 4), keepdims=True, dtype=x.dtype)
-    return m, mask
+def _corners(x):
+    """The four values of each 2x2 field, as views; an odd last row or column is left out."""
+    h, w = x.shape[1] // 2 * 2, x.shape[2] // 2 * 2
+    return [x[:, i:h:2, j:w:2] for i in (0, 1) for j in (0, 1)]
 
 
-def _pool_back(dm, mask, x_shape):
-    n, h, w, c = x_shape
-    h2, w2 = dm.shape[1], dm.shape[2]
-    dr = mask * dm[:, :, None, :, None, :]
-    dx = np.zeros(x_shape, dtype=dm.dtype)
-    dx[:, :2 * h2, :2 * w2, :] = dr.reshape(n, 2 * h2, 2 * w2, c)
+def _pool(x):
+    a, b, c, d = _corners(x)
+    return np.maximum(np.maximum(a, b), np.maximum(c, d))
+
+
+def _pool_back(dm, m, x):
+    """Gradient of the pooled values ``m`` of ``x``; equal largest values share it."""
+    largest = [corner == m for corner in _corners(x)]
+    a, b, c, d = (hit.view(np.int8) for hit in largest)
+    equal = a + b + c + d
+    if equal.max(initial=1) > 1:
+        dm = (dm / equal).astype(dm.dtype)
+    dx = np.zeros_like(x)
+    for out, hit in zip(_corners(dx), largest):
+        np.multiply(dm, hit, out=out)
     return dx
 
 
 def forward(x: np.ndarray, p: dict, keep: bool = False):
-    c1, cols1 = _conv(x, p["k1"], p["b1"])
-    r1 = np.maximum(c1, 0)
-    m1, mask1 = _pool(r1)
-    c2, cols2 = _conv(m1, p["k2"], p["b2"])
-    r2 = np.maximum(c2, 0)
-    m2, mask2 = _pool(r2)
-    f = m2.reshape(len(x), -1)
+    # The largest value stays the largest with the bias added and after ReLU, so both wait until after pooling.
+    c1, cols1 = _conv(x, p["k1"])
+    m1 = _pool(c1)
+    r1 = np.maximum(m1 + p["b1"], 0)
+    c2, cols2 = _conv(r1, p["k2"])
+    m2 = _pool(c2)
+    r2 = np.maximum(m2 + p["b2"], 0)
+    f = r2.reshape(len(x), -1)
     a3 = f @ p["w3"] + p["b3"]
     h3 = np.maximum(a3, 0)
     z = h3 @ p["w4"] + p["b4"]
@@ -111,12 +115,12 @@ def forward(x: np.ndarray, p: dict, keep: bool = False):
     probs = e / e.sum(axis=1, keepdims=True)
     if not keep:
         return probs
-    return probs, (x, c1, cols1, r1, mask1, m1, c2, cols2, r2, mask2, m2, f, a3, h3)
+    return probs, (c1, cols1, m1, r1, c2, cols2, m2, r2, f, a3, h3)
 
 
 def gradients(x: np.ndarray, labels: np.ndarray, p: dict, shapes: Shapes):
     """Summed gradient and summed cross-entropy of a batch."""
-    probs, (x, c1, cols1, r1, mask1, m1, c2, cols2, r2, mask2, m2, f, a3, h3) = forward(x, p, True)
+    probs, (c1, cols1, m1, r1, c2, cols2, m2, r2, f, a3, h3) = forward(x, p, True)
     n = len(x)
     onehot = np.zeros_like(probs)
     onehot[np.arange(n), labels] = 1
@@ -125,12 +129,12 @@ def gradients(x: np.ndarray, labels: np.ndarray, p: dict, shapes: Shapes):
     dw4, db4 = h3.T @ dz, dz.sum(0)
     da3 = (dz @ p["w4"].T) * (a3 > 0)
     dw3, db3 = f.T @ da3, da3.sum(0)
-    dm2 = (da3 @ p["w3"].T).reshape(m2.shape)
-    dr2 = _pool_back(dm2, mask2, r2.shape) * (c2 > 0)
-    dk2, db2 = _kernel_back(dr2, cols2, p["k2"])
-    dm1 = _conv_back(dr2, p["k2"], m1.shape)
-    dr1 = _pool_back(dm1, mask1, r1.shape) * (c1 > 0)
-    dk1, db1 = _kernel_back(dr1, cols1, p["k1"])
+    dm2 = (da3 @ p["w3"].T).reshape(r2.shape) * (r2 > 0)
+    dc2 = _pool_back(dm2, m2, c2)
+    dk2, db2 = cols2.T @ dc2.reshape(-1, shapes.f2), dm2.sum((0, 1, 2))
+    dm1 = _conv_back(dc2, p["k2"], r1.shape) * (r1 > 0)
+    dc1 = _pool_back(dm1, m1, c1)
+    dk1, db1 = cols1.T @ dc1.reshape(-1, shapes.f1), dm1.sum((0, 1, 2))
     grads = {"k1": dk1, "b1": db1, "k2": dk2, "b2": db2, "w3": dw3, "b3": db3, "w4": dw4, "b4": db4}
     return np.concatenate([grads[name].astype(np.float64).ravel() for name, _ in shapes.parts]), loss
 

@@ -35,6 +35,15 @@ def test_convnet_gradient_is_exact():
     assert np.allclose(g, _numeric_grad(loss, theta), atol=1e-6)
 
 
+def test_equal_largest_pixels_share_the_gradient():
+    """Plain areas have several largest values in a field; an odd last row or column has no part in pooling."""
+    x = np.array([[1, 1, 9], [0, 1, 9], [9, 9, 9]], np.float32).reshape(1, 3, 3, 1)
+    pooled = convnet._pool(x)
+    assert pooled.ravel().tolist() == [1]
+    back = convnet._pool_back(np.full_like(pooled, 3), pooled, x)
+    assert back.reshape(3, 3).tolist() == [[1, 1, 0], [0, 1, 0], [0, 0, 0]]
+
+
 def test_lstm_gradient_is_exact():
     m = forecaster.Lstm(5)
     theta = m.init(1)

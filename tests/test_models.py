@@ -103,6 +103,17 @@ def test_one_vs_rest_accuracy(spark, sf_mid):
     assert majority_share(spark, sf_mid) - 0.01 <= r["accuracy"] <= 1.0
 
 
+def test_best_education_forest_is_kept(spark, sf_small, tmp_path, monkeypatch):
+    """It is grown without a fit that gathers its trees, and predicts records whose education is missing too."""
+    monkeypatch.setattr(education, "GRID_TREES", (5, 10))
+    records, path = bank_records(spark, sf_small), str(tmp_path / "best")
+    assert education.grid_search(records, path, k=2).count() == 12
+    got = education.predict_education(records.drop("education"), path).join(records, "record_id")
+    assert got.count() == records.count()
+    known = got.where("education is not null")
+    assert known.where("predicted = education").count() > 0.6 * known.count()
+
+
 def test_grid_search_table(spark, sf_small):
     rows = models.grid_search_forest(spark, sf_small).collect()
     assert len(rows) == 18 and sum(r.best for r in rows) == 1

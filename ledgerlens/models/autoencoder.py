@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, functions as F
 from .distributed import lists, matrix, slices, stored_batches
 
 _EPS = 1e-7
+#: Vectors that a task computes with at a time; each takes about ten arrays of its width.
+SLICE_ROWS = 128
 
 
 @dataclass
@@ -72,7 +74,7 @@ def _partition_sums(width: int, code: int, bc, learn: bool):
         grad = np.zeros(len(bc.value) if learn else 0)
         tl = vl = 0.0
         tn = vn = 0
-        for batch in slices(batches):
+        for batch in slices(batches, SLICE_ROWS):
             x = matrix(batch["x"])
             train = batch["subset"].to_numpy(zero_copy_only=False) == "train"
             pre = x @ w.w1 + w.b1
@@ -153,7 +155,7 @@ def apply(vectors: DataFrame, weights: Weights, width: int = 784, code: int = 32
 
     def run(batches):
         w = Weights.from_flat(bc.value, width, code)
-        for batch in slices(batches):
+        for batch in slices(batches, SLICE_ROWS):
             x = matrix(batch["x"])
             h = encode(x, w)
             y = decode(h, w)

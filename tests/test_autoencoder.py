@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -78,3 +80,14 @@ def test_vectors_are_taken_in_small_pieces():
     pieces = list(slices([pa.RecordBatch.from_pydict({"x": lists(x)})]))
     assert [piece.num_rows for piece in pieces] == [1024, 1024, 952]
     assert np.array_equal(np.concatenate([matrix(piece["x"]) for piece in pieces]), x)
+
+
+def test_steps_compute_with_few_vectors_at_a_time(monkeypatch):
+    """A large Arrow batch gives the same sums as its pieces, and no step takes all its vectors at once."""
+    taken = []
+    monkeypatch.setattr(ae, "matrix", lambda column: taken.append(len(column)) or matrix(column))
+    x, value = np.random.default_rng(0).random((1000, 4)), ae.init_weights(4, 2).flat()
+    batch = pa.RecordBatch.from_pydict({"x": lists(x), "subset": ["train"] * 900 + ["test"] * 100})
+    [got] = ae._partition_sums(4, 2, SimpleNamespace(value=value), True)([batch])
+    assert max(taken) <= 128 and sum(taken) == 1000
+    assert (got["train_n"][0].as_py(), got["val_n"][0].as_py()) == (900, 100)

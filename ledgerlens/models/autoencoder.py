@@ -3,7 +3,7 @@
 Each optimisation step is one Spark job: the current weights are broadcast,
 every partition computes the summed gradient of the mean binary
 cross-entropy over its rows with NumPy (rows arrive as Arrow batches), and
-the per-partition sums are combined with a tree reduction, so only weights
+the per-partition sums are added up by a few tasks, so only weights
 and gradients — never data rows — reach the driver. The same job also sums
 the training and validation losses for the current weights. Adam updates the
 weights on the driver.
@@ -23,6 +23,8 @@ from .distributed import lists, matrix, slices, stored_batches
 _EPS = 1e-7
 #: Vectors that a task computes with at a time; each takes about ten arrays of its width.
 SLICE_ROWS = 128
+#: Tasks that add up the partitions' gradients before the driver does.
+SUMS = 4
 
 
 @dataclass
@@ -93,6 +95,17 @@ def _partition_sums(width: int, code: int, bc, learn: bool):
     return run
 
 
+def _added(batches):
+    """The sums of several partitions as one row."""
+    total = None
+    for batch in batches:
+        for row in batch.to_pylist():
+            row["grad"] = np.frombuffer(row["grad"])
+            total = row if total is None else {c: total[c] + row[c] for c in row}
+    if total:
+        yield pa.RecordBatch.from_pydict({c: [v.tobytes() if c == "grad" else v] for c, v in total.items()})
+
+
 def fit(vectors: DataFrame, width: int = 784, code: int = 32, epochs: int = 50,
         learning_rate: float = 0.01, batch_rows: int = 65536, seed: int = 42):
     """Fit on rows with subset 'train', validate on 'test'.
@@ -114,15 +127,13 @@ def fit(vectors: DataFrame, width: int = 784, code: int = 32, epochs: int = 50,
     history = []
     schema = "grad binary, train_loss double, train_n long, val_loss double, val_n long"
 
-    def add(a, b):
-        return tuple(x + y for x, y in zip(a, b))
-
     def step(rows, learn=True):
         bc = spark.sparkContext.broadcast(theta)
         try:
             parts = rows.mapInArrow(_partition_sums(width, code, bc, learn), schema)
-            sums = parts.rdd.map(lambda r: (np.frombuffer(r.grad), r.train_loss, r.train_n, r.val_loss, r.val_n))
-            g, tl, tn, vl, vn = sums.treeAggregate((np.zeros(theta.size if learn else 0), 0.0, 0, 0.0, 0), add, add, depth=2)
+            found = parts.repartition(SUMS).mapInArrow(_added, schema).collect()
+            g = sum((np.frombuffer(r["grad"]) for r in found), np.zeros(theta.size if learn else 0))
+            tl, tn, vl, vn = (sum(r[c] for r in found) for c in ("train_loss", "train_n", "val_loss", "val_n"))
         finally:
             bc.destroy()
         return g / max(tn, 1), float(tl / max(tn, 1)), float(vl / vn if vn else "nan")

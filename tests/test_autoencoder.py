@@ -91,3 +91,14 @@ def test_steps_compute_with_few_vectors_at_a_time(monkeypatch):
     [got] = ae._partition_sums(4, 2, SimpleNamespace(value=value), True)([batch])
     assert max(taken) <= 128 and sum(taken) == 1000
     assert (got["train_n"][0].as_py(), got["val_n"][0].as_py()) == (900, 100)
+
+
+def test_gradients_of_partitions_are_added_up():
+    """Tasks hand on one row for all the partitions that they add up, none if there are none."""
+    def part(k):
+        return pa.RecordBatch.from_pydict({"grad": [np.array([k, 1.0]).tobytes()], "train_loss": [k / 2], "train_n": [k], "val_loss": [0.5], "val_n": [1]})
+
+    [got] = ae._added([part(2), part(3)])
+    assert np.frombuffer(got["grad"][0].as_py()).tolist() == [5, 2]
+    assert [got[c][0].as_py() for c in ("train_loss", "train_n", "val_loss", "val_n")] == [2.5, 5, 1.0, 2]
+    assert list(ae._added([])) == []

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerlens.operators import messages as M
 from ledgerlens.plans import messages
 
 from .conftest import assert_same, duck
@@ -41,3 +42,12 @@ def test_encode_record_json(spark, request, which):
     data_dir = request.getfixturevalue(which)
     df = records.encode_record_json(spark, data_dir)
     assert_same(df, duck(data_dir), records.ENCODE_RECORD_JSON_SQL)
+
+
+def test_payloads_are_checked_once(spark, sf_small):
+    """Keeping the valid records parses no payload again."""
+    def parses(df):
+        return df._jdf.queryExecution().executedPlan().toString().lower().count("parsejson")
+
+    messages = spark.read.parquet(f"{sf_small}/topic_messages.parquet")
+    assert parses(M.typed_message_records(messages)) == parses(messages.select(M.checked_record())) > 0

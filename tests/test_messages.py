@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerlens.functions.numbers import lenient_int
 from ledgerlens.operators import messages as M
 from ledgerlens.plans import messages
 
@@ -51,3 +53,24 @@ def test_payloads_are_checked_once(spark, sf_small):
 
     messages = spark.read.parquet(f"{sf_small}/topic_messages.parquet")
     assert parses(M.typed_message_records(messages)) == parses(messages.select(M.checked_record())) > 0
+
+
+def test_number_is_read_with_two_patterns(spark):
+    """One tells whether a text is a number and one takes its whole part, as every field of every message needs both."""
+    df = spark.createDataFrame([(" -12.7 ",), ("-.5",), ("+2500",), ("7.",), (".",), ("1e3",), ("\x7f5",), ("99999999999",), (None,)], "t string")
+    got = df.repartition(1).select(lenient_int("t").alias("n"))
+    assert [r.n for r in got.collect()].count(None) == 5
+    assert {r.n for r in got.collect()} == {-12, 0, 2500, 7, None}
+    plan = got._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("regexp_") + plan.count("rlike") == 2
+
+
+@pytest.mark.parametrize("end", ["", ',"n":{}'], ids=["flat", "nested"])
+def test_flat_and_nested_payloads_have_the_same_fields(spark, end):
+    """The payloads are made up for this test."""
+    bodies = {r'"a":"x\"\u00e9 ","b":-1.50': ('x"\u00e9 ', "-1.50"), '"b" : true, "a":null': (None, "true"), '"c":"1"': (None, None),
+              '"a":"1","a":"2"': None, '"a":01': None, "'a':'1'": None, '"a":NaN': None, '"a":"1",': None}
+    texts = {"{" + body + end + "}": want for body, want in bodies.items()}
+    texts |= {'{"a":"1"' + end + "}" + more: None for more in ("]", "}", ',"b"', " x", "\f")} | {' {"a":"1"' + end + "}\n": ("1", None)}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", M.payload_struct(F.col("t").cast("binary"), ["a", "b"]).alias("f"))
+    assert {r.t: r.f and tuple(r.f) for r in rows.collect()} == texts

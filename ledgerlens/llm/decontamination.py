Decontamination (op5_decontamination): search for places is compiled to machine code

Symptom: finding benchmark passages took 680 CPU seconds per GB of documents, nearly all of it in the one stage that reads them.
Evidence: 64 % of the samples were in one generated method of 9,785 bytes; the JVM only interprets methods of over 8,000 bytes.
Fix: texts are lower-cased once instead of word by word, places are chosen by the hash of their first word, and comparisons aren't repeated in the generated code.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 868 -> 490 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 66 -> 36 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7068 -> 1804 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 167 -> 60 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 468 -> 366 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 36 -> 23 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,9 +1,13 @@
 """Find benchmark passages in training documents by winnowing.
 
-Of every ``GRAM`` consecutive words a hash is taken, and of every window of ``WINDOW`` words the
-smallest of its hashes is kept, on both sides. A passage of ``WINDOW`` words that a document shares
-with an item has the same smallest hash in both, so joining the kept hashes misses none. Each hit is
-extended word by word; it counts if at least ``WINDOW`` words in a row agree.
+Every window of ``WINDOW`` words has a few places at which ``GRAM`` of its words can begin. The one
+whose first word has the smallest hash is kept, with a hash of the ``GRAM`` words, on both sides. A
+passage of ``WINDOW`` words that a document shares with an item has the same place kept in both, so
+joining the kept hashes misses none. Each hit is extended word by word; it counts if at least
+``WINDOW`` words in a row agree.
+
+Spark compiles the search for places and the join into one method, which the JVM runs slowly once it
+is long. So texts are lower-cased as a whole, and each comparison is written once.
 
 Items of fewer words than a window are one window of their own length, looked up whole.
 """
@@ -13,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.columns import LOWER, UPPER, matches, row_key, settled
+from ledgerlens.llm.columns import lower_ascii, matches, row_key, settled
 
 WINDOW, GRAM = 10, 5
 REACH = WINDOW - GRAM
@@ -22,17 +26,8 @@ BROADCAST_BYTES = 32 << 20
 
 
 def words(text: Column) -> Column:
-    """Runs of digits, letters and all non-ASCII characters, in their own case; none for null."""
-    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), "")
-
-
-def _folded(word: Column) -> Column:
-    """The word with A-Z lower-cased; nearly all words are in lower case already."""
-    return F.when(F.lower(word) == word, word).otherwise(F.translate(word, UPPER, LOWER))
-
-
-def _run_hash(codes: Column, at: Column, size: int) -> Column:
-    return F.xxhash64(*[F.get(codes, at + k) for k in range(size)])
+    """Runs of digits, letters (A-Z lower-cased) and all non-ASCII characters; none for null."""
+    return F.array_remove(F.split(lower_ascii(F.coalesce(text, F.lit(""))), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), "")
 
 
 def _agreeing(left: list[Column], right: Column) -> Column:
@@ -44,45 +39,40 @@ def _agreeing(left: list[Column], right: Column) -> Column:
 
 
 def fingerprints(texts: DataFrame, short: list[int]) -> DataFrame:
-    """The chosen places of all texts: the columns of ``texts`` (with words) and at, need, key.
+    """The chosen places of all texts, counted from 1: the columns of ``texts`` (with words) and at, need, key.
 
     ``need`` is the number of words in a row that must agree. ``short`` are the lengths below a
-    window for which every place is chosen. One more row for each text, with ``need`` 0, stands for
-    the text itself.
+    window for which every place is chosen. One more row for each text, with ``at`` and ``need`` 0,
+    stands for the text itself.
     """
-    coded = texts.withColumn("codes", F.transform("words", lambda w: F.xxhash64(_folded(w))))
-    last = F.size("codes") - GRAM
-    hashed = coded.withColumn("hashes", F.when(last >= 0, F.transform(
-        F.sequence(F.lit(0), last), lambda i: _run_hash(F.col("codes"), i, GRAM))))
-    places = hashed.withColumn("at", F.explode(F.sequence(F.lit(-1), F.size("words") - 1)))
-    places = places.withColumn("need", F.explode(F.array(*map(F.lit, [WINDOW, *short])))) if short else \
-        places.withColumn("need", F.lit(WINDOW))
-    # A hash is kept if it is the smallest of one of the windows that hold it: counted from it to
+    hashes = F.transform("words", lambda w: F.xxhash64(w))
+    coded = texts.withColumn("hashes", F.concat(F.array(F.lit(None).cast("long")), hashes))
+    places = coded.select("*", F.posexplode("hashes").alias("at", "own"))
+    places = places.withColumn("need", F.explode(F.array(*map(F.lit, [WINDOW, *short]))) if short else F.lit(WINDOW))
+    # A place is kept if its word has the smallest hash of a window's possible places: counted from it to
     # both sides, enough hashes in a row are no smaller.
-    at, per_window = F.col("at"), WINDOW - GRAM + 1
-    own = F.get("hashes", at)
+    at, need = F.col("at"), F.col("need")
 
     def not_smaller(step: int) -> Column:
-        count = F.lit(per_window - 1)
-        for k in reversed(range(1, per_window)):
-            count = F.when(F.get("hashes", at + step * k) >= own, count).otherwise(k - 1)
+        count = F.lit(REACH)
+        for k in reversed(range(1, REACH + 1)):
+            count = F.when(F.get("hashes", at + step * k) >= F.col("own"), count).otherwise(k - 1)
         return count
 
-    itself = (at < 0) & (F.col("need") == WINDOW)
-    key = F.when(itself, F.xxhash64("row")).when(F.col("need") == WINDOW, own)
-    chosen = itself | ((F.col("need") == WINDOW) & own.isNotNull() & (not_smaller(-1) + not_smaller(1) >= per_window - 1))
-    for n in short:
-        fits = (F.col("need") == n) & (at >= 0) & (at <= F.size("words") - n)
-        key, chosen = key.when(fits, _run_hash(F.col("codes"), at, n)), chosen | fits
-    return places.filter(chosen).withColumn("key", key).withColumn("need", F.when(itself, 0).otherwise(F.col("need")))
+    itself = (at == 0) & (need == WINDOW)
+    size = F.when(need == WINDOW, GRAM).otherwise(need)
+    fits = (at > 0) & (at + size <= F.size("hashes"))
+    chosen = itself | (fits & ((need < WINDOW) | (not_smaller(-1) + not_smaller(1) >= REACH)))
+    key = F.when(itself, F.xxhash64("row")).otherwise(F.xxhash64(F.slice("hashes", at + 1, size)))
+    return places.filter(chosen).withColumn("key", key).withColumn("need", F.when(itself, 0).otherwise(need))
 
 
 def _back(at: Column) -> list[Column]:
-    return [_folded(F.get("words", at - k)) for k in range(1, REACH + 1)]
+    return [F.get("words", at - 1 - k) for k in range(1, REACH + 1)]
 
 
 def _forth(at: Column) -> list[Column]:
-    return [_folded(F.get("words", at + k)) for k in range(WINDOW)]
+    return [F.get("words", at - 1 + k) for k in range(WINDOW)]
 
 
 def benchmark_fingerprints(benchmark: DataFrame, id_column: str = "item_id", text_column: str = "text") -> DataFrame:
@@ -120,11 +110,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_
         "need = 0 or forth is not null")
     before = _agreeing([F.col(f"back{k}") for k in range(REACH)], F.col("back"))
     behind = _agreeing([F.col(f"forth{k}") for k in range(WINDOW)], F.col("forth"))
-    found = found.select("row", "doc_id", "n_words", "item_id", "at", "need", before.alias("before"),
-                         F.when(F.col("need") < WINDOW, F.least(behind, "need")).otherwise(behind).alias("behind"))
+    found = found.select("row", "doc_id", "n_words", "item_id", "at", "need", before.alias("before"), F.least(behind, "need").alias("behind"))
     found = found.withColumn("before", F.when(F.col("need") < WINDOW, 0).otherwise(F.col("before")))
     hit = (F.col("need") > 0) & (F.col("before") + F.col("behind") >= F.col("need"))
-    span = F.struct((F.col("at") - F.col("before")).alias("first"), (F.col("at") + F.col("behind") - 1).alias("last"))
+    span = F.struct((F.col("at") - F.col("before") - 1).alias("first"), (F.col("at") + F.col("behind") - 2).alias("last"))
     return found.groupBy("row").agg(
         F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),
         F.collect_set(F.when(hit, span)).alias("spans"),

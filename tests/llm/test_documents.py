@@ -100,6 +100,36 @@ def test_contamination(spark, docs, monkeypatch, broadcast):
     assert not decontamination.contamination(small, bench.limit(0)).filter("contaminated").count()
 
 
+def test_contamination_at_text_ends_and_in_other_cases(spark):
+    """Made-up passages: at both ends, in capitals, with repeated words, too short by one, and in rows without ids or texts."""
+    plain, accents = LONG.split()[:10], "été ÉTÉ le le le soir on y danse encore".split()
+    texts = [" ".join(t) for t in (plain, ["x", *plain], [*plain, "x"], plain[:9], plain[1:], accents, ["le", *accents, "le"],
+                                   [w.lower() for w in accents], ["a"] * 30, ["a"] * 9)]
+    rows = [(i % 7 or None, t) for i, t in enumerate([*texts, *(t.upper() for t in texts[:3]), texts[0], None, "", "--"])]
+    items = [(1, " ".join(plain)), (2, " ".join(accents)), (3, " ".join(["a"] * 12)), (4, "x one"), (4, "zero")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    for used in (items, items[:3]):
+        got = decontamination.contamination(docs, bench.filter(bench.text.isin([t for _, t in used]))).collect()
+        want = [(i, n_words, n_hit, sha(ids)) for i, t in rows for n_words, n_hit, ids in [brute_hits(t, used)]]
+        assert sorted(map(str, want)) == sorted(str((r.doc_id, r.n_words, r.n_hit, r.items_sha256)) for r in got)
+
+
+@pytest.mark.parametrize("short", [[], ["one", "one two", "one two three", "one two three four five six seven"]])
+def test_contamination_compiles_to_short_methods(spark, short):
+    """The JVM never compiles methods of over 8,000 bytes to machine code."""
+    docs = spark.createDataFrame([(1, LONG)], "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate([LONG, *short])), "item_id long, text string")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = decontamination.contamination(docs, bench)._jdf.queryExecution()
+        code = spark._jvm.PythonSQLUtils.explainString(plan, "codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_rows_without_own_ids_are_told_apart(spark):
     """Null and repeated ids: only near copies and the row with a benchmark passage go."""
     words = ["red green blue", "north south east west", "salt pepper sugar flour", LONG, LONG]

@@ -110,6 +110,14 @@ def test_order_and_restarts_change_no_table(spark, odd_dir, tmp_path, start, rea
     assert_same(read(spark, table), duck(odd_dir), sql)
 
 
+def test_account_table_parses_payloads_once(spark, odd_dir, tmp_path):
+    """Telling usable messages from others parses no payload again."""
+    source = read_dump_stream(spark, os.path.join(odd_dir, "topic_messages.parquet"), "newtopic")
+    query = jobs.run_account_table(source, str(tmp_path / "table"), str(tmp_path / "ckpt"), {"availableNow": True})
+    jobs.drain(query)
+    assert query._jsq.explainInternal(False).count("from_json") == 1
+
+
 def test_exports_are_read_once(spark, tmp_path):
     """Made-up export files: a second run without new files adds nothing, a new file only its own rows."""
     exports, work = tmp_path / "exports", str(tmp_path / "work")

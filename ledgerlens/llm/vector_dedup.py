@@ -19,12 +19,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.feature import PCA, Normalizer
+from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.columns import settled
+from ledgerlens.llm.columns import bind, settled
 from ledgerlens.llm.components import merge, roots
 
 SIMILARITY = 0.9
@@ -47,20 +49,20 @@ def usable(vector: Column) -> Column:
 def rotation(vectors: DataFrame) -> np.ndarray:
     """The principal components, largest first, of the vectors (column ``vector``) of the most frequent length.
 
-    Each vector counts with its opposite, so that they lie around the origin. Any rotation gives the same links.
+    They are taken around the origin, as if each vector came with its opposite. Any rotation gives the same links.
     """
     sizes = vectors.groupBy(F.size("vector").alias("size")).count()
     most = sizes.orderBy(F.desc("count"), "size").first()
     if most is None:
         return np.eye(1)
-    largest = F.array_max(F.transform("vector", F.abs))
-    scaled = vectors.filter(F.size("vector") == most["size"]).select(
-        F.transform("vector", lambda x: x.cast("double")).alias("vector")).select(
-        F.transform("vector", lambda x: x / largest).alias("vector"))
-    both = scaled.select(F.explode(F.array("vector", F.transform("vector", lambda x: -x))).alias("vector"))
-    units = Normalizer(inputCol="given", outputCol="unit").transform(both.select(array_to_vector("vector").alias("given")))
-    found = PCA(k=most["size"], inputCol="unit", outputCol="turned").fit(units).pc.toArray()
-    return found if np.isfinite(found).all() else np.eye(len(found))
+    # Divided by the largest component first, so that squares neither overflow nor vanish.
+    scaled = vectors.filter(F.size("vector") == most["size"]).select(bind(
+        F.array_max(F.transform("vector", lambda x: F.abs(x.cast("double")))),
+        lambda largest: F.transform("vector", lambda x: x.cast("double") / largest)).alias("vector"))
+    units = Normalizer(inputCol="given", outputCol="unit").transform(scaled.select(array_to_vector("vector").alias("given")))
+    rows = MLUtils.convertVectorColumnsFromML(units.select("unit"), "unit")
+    products = RowMatrix(rows, numCols=most["size"]).computeGramianMatrix().toArray()
+    return np.linalg.eigh(products)[1][:, ::-1] if np.isfinite(products).all() else np.eye(len(products))
 
 
 class Tile:

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.llm import components, vector_dedup
 
@@ -49,3 +50,21 @@ def test_tables_without_usable_vectors(spark):
 def test_merge_follows_chains():
     group = components.merge(np.arange(8), np.array([1, 2, 6, 3, 5]), np.array([2, 3, 5, 7, 6]))
     assert group.tolist() == [0, 1, 1, 1, 4, 5, 5, 1]
+
+
+def test_principal_components_take_one_pass(spark):
+    """Largest first, around the origin, also for very large and very small values; one more pass finds the most frequent length."""
+    given = np.random.default_rng(5).normal(size=(60, 4)) * [1, 9, 3, 5] + [2, 0, 0, 1]
+    rows = [((v * 10.0 ** (200 * (i % 3 - 1))).tolist(),) for i, v in enumerate(given)] + [([1.0, 2.0],)]
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(vector):
+        reads.add(1)
+        return vector
+
+    table = spark.createDataFrame(rows, "vector array<double>")
+    turn = vector_dedup.rotation(table.select(F.udf(read, "array<double>").asNondeterministic()("vector").alias("vector")))
+    assert reads.value == 2 * len(rows)
+    units = given / np.linalg.norm(given, axis=1)[:, None]
+    values, axes = np.linalg.eigh(units.T @ units)
+    assert np.allclose(np.abs(axes[:, ::-1].T @ turn), np.eye(4), atol=1e-9)
